@@ -1,8 +1,9 @@
 """Seeded, repeatable sampling: negatives per customer and whole customers.
 
-Randomness is a seeded 64-bit hash of the keys, so the same input and seed
-always draw the same rows, on any cluster layout, and a recomputed task after
-an executor loss draws exactly what the lost one drew.
+Randomness is the MD5 digest of the seed and the keys (as text joined by
+':'), so the same input and seed always draw the same rows, on any cluster
+layout, and a recomputed task after an executor loss draws exactly what the
+lost one drew.  The digest is standard, so any SQL engine can repeat a draw.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from shelfrank.operators.positions import first_n_by
 
 
 def seeded_hash(seed: int, *cols: str) -> F.Column:
-    return F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in cols])
+    """Hex MD5 of 'seed:key1:key2...'; ordering by it is a seeded shuffle."""
+    return F.md5(F.concat_ws(":", F.lit(str(int(seed))), *[F.col(c).cast("string") for c in cols]))
 
 
 def positive_pairs(train: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ readers.  They are written under the shared folder the cluster names in
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -16,15 +17,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; an error when unset."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder of the session.
+
+    On a cluster it must be set (``spark.checkpoint.dir``).  A single-machine
+    session (master ``local``) without one gets a fresh folder of its own,
+    since there every task already shares the one local disk.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: the jobs write their intermediate "
-            "tables under that shared folder"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: the jobs write their intermediate "
+                "tables under that shared folder"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="shelfrank-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
