@@ -145,8 +145,14 @@ def unbought_top_k(model: ALSModel, train: DataFrame, k: int) -> DataFrame:
 
 
 def score_pairs(model: ALSModel, pairs: DataFrame) -> DataFrame:
-    """Pairs with ``score`` = dot product of the factors; null when a side is unknown."""
-    scored = model.transform(pairs)
-    return scored.withColumn(
+    """Pairs with ``score`` = dot product of the factors; null when a side is unknown.
+
+    The model refuses null ids, so rows missing either id skip the model and
+    get a null score; one row out per row in.
+    """
+    complete = F.col(USER).isNotNull() & F.col(ITEM).isNotNull()
+    scored = model.transform(pairs.filter(complete)).withColumn(
         "score", F.when(F.isnan("prediction"), F.lit(None)).otherwise(F.col("prediction")).cast("float")
     ).drop("prediction")
+    rest = pairs.filter(~complete).withColumn("score", F.lit(None).cast("float"))
+    return scored.unionByName(rest)

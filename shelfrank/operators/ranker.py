@@ -39,6 +39,7 @@ MISSING_CATEGORY = "missing"
 # Stand-in for a missing numeric value inside the model input only; trees
 # split it off from every real value.
 MISSING_NUMBER = -1.0e9
+ROWS_PER_FIT_PARTITION = 500_000
 
 
 def ranker_input(features: DataFrame) -> DataFrame:
@@ -78,6 +79,10 @@ def fit_ranker(
         stop_rows.withColumn("_is_stop", F.lit(True)), allowMissingColumns=True
     )
     prepared = _numeric_inputs(both).withColumn("_label", F.col("label").cast("double"))
+    # Boosting runs several small jobs per round; partitions sized by rows
+    # keep per-task work meaningful on small samples and parallel on large ones.
+    n_rows = prepared.count()
+    prepared = prepared.repartition(max(1, -(-n_rows // ROWS_PER_FIT_PARTITION)))
     indexer = StringIndexer(inputCol=CATEGORICAL, outputCol="_x_group", handleInvalid="keep", stringOrderType="alphabetAsc")
     assembler = VectorAssembler(inputCols=_assembler_inputs(), outputCol="_features")
     gbt = GBTClassifier(

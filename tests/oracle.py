@@ -25,18 +25,18 @@ def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
     if v is pd.NaT:
         return None
-    if isinstance(v, (np.floating, float, decimal.Decimal)):
-        return round(float(v), 6)
-    if isinstance(v, (np.integer,)):
-        return int(v)
-    if isinstance(v, (np.bool_,)):
+    if isinstance(v, (bool, np.bool_)):
         return bool(v)
+    if isinstance(v, (np.floating, float, decimal.Decimal, np.integer, int)):
+        # Whole numbers compare equal whichever side stored them as float.
+        r = round(float(v), 6)
+        return int(r) if r.is_integer() else r
     if isinstance(v, pd.Timestamp):
         return v.date().isoformat() if v == v.normalize() else v.isoformat()
     if isinstance(v, dt.datetime):
@@ -65,6 +65,7 @@ def compare(spark_df, sql: str, data_dir: str) -> tuple[bool, str]:
     a, b = _rows(got, cols), _rows(want, cols)
     if a == b:
         return True, f"{len(a)} rows equal"
-    missing = [r for r in b if r not in set(a)][:3]
-    extra = [r for r in a if r not in set(b)][:3]
+    sa, sb = set(a), set(b)
+    missing = [r for r in b if r not in sa][:3]
+    extra = [r for r in a if r not in sb][:3]
     return False, f"rows differ: spark {len(a)} vs sql {len(b)}; only sql {missing}; only spark {extra}"
