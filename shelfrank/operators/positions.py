@@ -53,7 +53,10 @@ def running_position(
             pdf = pdf.assign(_local=cum.astype("int64"))
             yield pdf
 
-    local = with_part.mapInPandas(local_running_sum, out_schema)
+    # Offsets and rows must come from one execution of the range split (its
+    # bounds are sampled), so the numbered rows are checkpointed once and
+    # both branches read them.
+    local = with_part.mapInPandas(local_running_sum, out_schema).checkpoint(eager=True)
     totals = local.groupBy("_part").agg(F.sum("_w").alias("_total"))
     offsets = totals.select(
         "_part",

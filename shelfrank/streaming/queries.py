@@ -58,3 +58,11 @@ def request_stream_answer(spark: SparkSession, data_dir: str) -> DataFrame:
         ckpt,
         p.params.default_request_k,
     )
+
+
+# Customers over the train-window row threshold, stated over the raw purchases.
+OUTLIER_CUSTOMERS_STREAM_SQL = """
+SELECT customer_id, count(*) AS n_rows, min(CAST(t_dat AS DATE)) AS first_day, max(CAST(t_dat AS DATE)) AS last_day
+FROM purchases WHERE CAST(t_dat AS DATE) <= DATE '2020-08-11'
+GROUP BY customer_id HAVING count(*) > 500
+"""
