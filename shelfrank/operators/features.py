@@ -1,9 +1,10 @@
 """User, item and pair features for the re-ranker.
 
 All features come from filtered train.  Tables keyed by article are bounded
-by the catalogue and join by broadcast when the planner's size estimate
-allows; tables keyed by customer are joined once, as one combined customer
-table, through a shuffle on customer_idx.  Missing features stay null.
+by the catalogue; combined into one article table they join by broadcast
+after the caller has checked its row count, and through a shuffle beyond
+that bound.  Tables keyed by customer are combined into one customer table
+joined through a shuffle on customer_idx.  Missing features stay null.
 """
 
 from __future__ import annotations
@@ -134,9 +135,22 @@ def article_table(item_feats: DataFrame, age_affinity: DataFrame, articles: Data
     )
 
 
-def attach_pair_features(pairs: DataFrame, customer_side: DataFrame, article_side: DataFrame) -> DataFrame:
-    """Left-join customer and article features to pairs and derive the pair columns."""
-    joined = pairs.join(article_side, "article_id", "left").join(customer_side, "customer_idx", "left")
+# Largest article table sent to every task instead of shuffling the pairs.
+BROADCAST_ARTICLE_ROWS = 2_000_000
+
+
+def attach_pair_features(
+    pairs: DataFrame, customer_side: DataFrame, article_side: DataFrame, broadcast_articles: bool = False
+) -> DataFrame:
+    """Left-join customer and article features to pairs and derive the pair columns.
+
+    With ``broadcast_articles`` (the caller has checked the article table's
+    size) the pairs never move for the article join, so a best-selling
+    article cannot make one shuffle partition hot; the customer join is a
+    shuffle on customer_idx, whose groups are bounded candidate lists.
+    """
+    articles = F.broadcast(article_side) if broadcast_articles else article_side
+    joined = pairs.join(articles, "article_id", "left").join(customer_side, "customer_idx", "left")
     return (
         joined.withColumn(
             "same_product_group_as_history",

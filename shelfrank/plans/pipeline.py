@@ -166,13 +166,27 @@ class Pipeline:
         )
 
     def customer_side(self) -> DataFrame:
-        return features.customer_table(self.user_features(), self.user_favorite_group(), self.customers_clean())
+        """All customer-keyed features in one table, built once."""
+        return self.stages.table(
+            "customer_side",
+            lambda: features.customer_table(self.user_features(), self.user_favorite_group(), self.customers_clean()),
+        )
 
     def article_side(self) -> DataFrame:
-        return features.article_table(self.item_features(), self.item_age_affinity(), self.articles())
+        """All article-keyed features in one table, built once (bounded by the catalogue)."""
+        return self.stages.table(
+            "article_side",
+            lambda: features.article_table(self.item_features(), self.item_age_affinity(), self.articles()),
+        )
+
+    def article_side_rows(self) -> int:
+        if "article_side_rows" not in self._models:
+            self._models["article_side_rows"] = self.article_side().count()
+        return self._models["article_side_rows"]
 
     def pair_features(self, pairs: DataFrame) -> DataFrame:
-        return features.attach_pair_features(pairs, self.customer_side(), self.article_side())
+        small = self.article_side_rows() <= features.BROADCAST_ARTICLE_ROWS
+        return features.attach_pair_features(pairs, self.customer_side(), self.article_side(), broadcast_articles=small)
 
     def positives(self) -> DataFrame:
         return self.stages.table("positives", lambda: sampling.positive_pairs(self.train()))
