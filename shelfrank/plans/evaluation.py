@@ -15,7 +15,7 @@ from shelfrank.operators import metrics, popularity, ranker
 from shelfrank.operators.ranker import rank_by_score, score_rows
 from shelfrank.plans.jobs import pipeline
 from shelfrank.plans.pipeline import Pipeline
-from shelfrank.plans.reference_sql import with_base
+from shelfrank.plans.sql_statements import with_base
 
 SPLITS = ("valid", "test")
 

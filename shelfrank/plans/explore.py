@@ -18,7 +18,7 @@ from shelfrank.functions.frames import with_row
 from shelfrank.operators.cleaning import parse_sale_day
 from shelfrank.operators.positions import nearest_rank_quantiles, running_position
 from shelfrank.plans.jobs import pipeline
-from shelfrank.plans.reference_sql import with_base
+from shelfrank.plans.sql_statements import with_base
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from shelfrank.operators import split as splitting
 from shelfrank.operators.metrics import evaluate
 from shelfrank.operators.positions import dense_index
 from shelfrank.plans.pipeline import Pipeline
-from shelfrank.plans.reference_sql import with_base
+from shelfrank.plans.sql_statements import with_base
 
 log = logging.getLogger("shelfrank")
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.frames import with_row
 from shelfrank.sources import tables
 from shelfrank.plans.jobs import pipeline
-from shelfrank.plans.reference_sql import with_base
+from shelfrank.plans.sql_statements import with_base
 
 RAW_TABLES = ("articles", "customers", "purchases")
 PURCHASE_KEY = ["t_dat", "customer_id", "article_id", "price", "sales_channel_id"]
