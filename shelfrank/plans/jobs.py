@@ -242,10 +242,11 @@ FROM (SELECT DISTINCT customer_idx FROM valid WHERE customer_idx IS NOT NULL) u,
 def coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers the model serves and how long the fallback list is."""
     p = pipeline(spark, data_dir)
-    return _coverage(p.train(), p.popularity())
+    return coverage_of(p.train(), p.popularity())
 
 
-def _coverage(train: DataFrame, ranked: DataFrame) -> DataFrame:
+def coverage_of(train: DataFrame, ranked: DataFrame) -> DataFrame:
+    """One row: customers the model serves, fallback list length, and ok / not_ready."""
     users = train.agg(F.count_distinct("customer_idx").alias("als_users_loaded"))
     items = ranked.agg(F.count(F.lit(1)).alias("popularity_items_loaded"))
     # Two one-row aggregates side by side.
