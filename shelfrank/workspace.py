@@ -10,6 +10,7 @@ readers.  They are written under the shared folder the cluster names in
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -42,13 +43,15 @@ class Stages:
     ``table(name, build)`` runs ``build`` the first time, writes the result
     under a fresh folder of this run and from then on returns a scan of the
     written files.  Folders carry a random suffix, so nothing is ever
-    overwritten or deleted.
+    overwritten or deleted.  Jobs may be submitted from several threads; a
+    table missing when two of them ask for it is still built once.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._paths: dict[str, str] = {}
+        self._lock = threading.RLock()
 
     def path(self, name: str) -> str | None:
         return self._paths.get(name)
@@ -63,12 +66,14 @@ class Stages:
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
         if name not in self._paths:
-            target = self.new_path(name)
-            writer = build().write.mode("errorifexists").option("compression", "snappy")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(target)
-            self._paths[name] = target
+            with self._lock:
+                if name not in self._paths:
+                    target = self.new_path(name)
+                    writer = build().write.mode("errorifexists").option("compression", "snappy")
+                    if partition_by:
+                        writer = writer.partitionBy(*partition_by)
+                    writer.parquet(target)
+                    self._paths[name] = target
         return self.spark.read.parquet(self._paths[name])
 
     def remember(self, name: str, path: str) -> None:
