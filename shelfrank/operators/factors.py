@@ -4,18 +4,58 @@ Confidence of a customer-article pair is ``1 + alpha * n`` with ``n`` its
 number of train rows.  Spark's implicit ALS applies exactly that weighting to
 the rating column, so the model is fed ``rating = n`` and ``alpha``; feeding
 the confidence itself would apply alpha twice.
+
+The article side of the matrix is the dense article index (0..n-1 in id
+order), not the article id.  Spark ALS places an id in block ``id mod
+blocks``; article ids are product code * 1000 + colour code, so their
+remainders follow the colour codes and one block would carry a large share
+of all purchases.  Consecutive index values spread the articles evenly.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.operators.positions import dense_index
 from shelfrank.params import Params
+from shelfrank.workspace import checkpoint_root, session_settings
 
 USER = "customer_idx"
 ITEM = "article_id"
+ITEM_IDX = "article_idx"
+
+# Largest article index sent to every task; above it the index is joined by shuffle.
+BROADCAST_ITEM_ROWS = 2_000_000
+
+
+@dataclass(frozen=True)
+class FactorModel:
+    """A fitted ALS model with the article index it was fitted on.
+
+    ``items`` maps ``article_id`` to the matrix column ``article_idx``;
+    ``broadcast_items`` says the caller checked its size against
+    ``BROADCAST_ITEM_ROWS``.
+    """
+
+    als: ALSModel
+    items: DataFrame
+    broadcast_items: bool
+
+    def _items(self) -> DataFrame:
+        return F.broadcast(self.items) if self.broadcast_items else self.items
+
+
+def article_coordinates(train: DataFrame) -> DataFrame:
+    """(article_id, article_idx): dense index of the articles bought in ``train``."""
+    return dense_index(train.filter(F.col(ITEM).isNotNull()), [ITEM], ITEM_IDX)
+
+
+def small_enough_to_broadcast(items: DataFrame) -> bool:
+    return items.count() <= BROADCAST_ITEM_ROWS
 
 
 def pair_counts(train: DataFrame) -> DataFrame:
@@ -43,17 +83,30 @@ def interaction_confidence(counts: DataFrame, user_index: DataFrame, article_ind
     )
 
 
-def fit_factors(train: DataFrame, params: Params, alpha: float | None = None) -> ALSModel:
+def fit_factors(
+    train: DataFrame,
+    params: Params,
+    alpha: float | None = None,
+    items: DataFrame | None = None,
+    broadcast_items: bool | None = None,
+) -> FactorModel:
     """Fit implicit ALS on the pair counts of ``train``.
 
-    User and item ids are used directly as matrix coordinates: customer_idx
-    is dense already and article ids fit in an int; Spark ALS fails loudly
-    if either leaves the int range.
+    The user coordinate is customer_idx, dense already; the item coordinate
+    is the article index ``items`` (built from ``train`` when not given).
+    Spark ALS fails loudly if either leaves the int range.
     """
     spark = train.sparkSession
     blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ratings = pair_counts(train).select(
-        F.col(USER), F.col(ITEM), F.col("n").cast("float").alias("n")
+    if items is None:
+        items = article_coordinates(train)
+    if broadcast_items is None:
+        broadcast_items = small_enough_to_broadcast(items)
+    index = F.broadcast(items) if broadcast_items else items
+    ratings = (
+        pair_counts(train)
+        .join(index, ITEM)
+        .select(F.col(USER), F.col(ITEM_IDX).cast("int").alias(ITEM_IDX), F.col("n").cast("float").alias("n"))
     )
     als = ALS(
         rank=params.als_factors,
@@ -62,7 +115,7 @@ def fit_factors(train: DataFrame, params: Params, alpha: float | None = None) ->
         alpha=float(params.als_alpha if alpha is None else alpha),
         implicitPrefs=True,
         userCol=USER,
-        itemCol=ITEM,
+        itemCol=ITEM_IDX,
         ratingCol="n",
         seed=params.seed,
         coldStartStrategy="nan",
@@ -70,13 +123,17 @@ def fit_factors(train: DataFrame, params: Params, alpha: float | None = None) ->
         numItemBlocks=blocks,
         checkpointInterval=5,
     )
-    return als.fit(ratings)
+    return FactorModel(als.fit(ratings), items, bool(broadcast_items))
 
 
-def factor_vectors(model: ALSModel) -> DataFrame:
-    """(side, id, factors): customer and article factor vectors of a model."""
-    users = model.userFactors.select(F.lit("customer").alias("side"), F.col("id").cast("long").alias("id"), "features")
-    items = model.itemFactors.select(F.lit("article").alias("side"), F.col("id").cast("long").alias("id"), "features")
+def factor_vectors(model: FactorModel) -> DataFrame:
+    """(side, id, factors): customer and article factor vectors of a model; articles by article id."""
+    users = model.als.userFactors.select(
+        F.lit("customer").alias("side"), F.col("id").cast("long").alias("id"), "features"
+    )
+    items = model.als.itemFactors.join(model._items(), F.col("id") == F.col(ITEM_IDX)).select(
+        F.lit("article").alias("side"), F.col(ITEM).cast("long").alias("id"), "features"
+    )
     return users.unionByName(items).withColumnRenamed("features", "factors")
 
 
@@ -90,7 +147,7 @@ def _fetch_buckets(max_bought: int) -> list[int]:
         b *= 4
 
 
-def unbought_top_k(model: ALSModel, train: DataFrame, k: int) -> DataFrame:
+def unbought_top_k(model: FactorModel, train: DataFrame, k: int) -> DataFrame:
     """(customer_idx, rank, article_id, als_score): best ``k`` unbought articles.
 
     The scorer returns the top ``k + b`` articles of each customer, where b
@@ -99,13 +156,25 @@ def unbought_top_k(model: ALSModel, train: DataFrame, k: int) -> DataFrame:
     result is exact, not a heuristic cut.  Customers are bucketed by b so a
     few heavy buyers do not widen every customer's fetch.  The bought set of
     a customer is bounded by the train outlier filter.
+
+    The bought sets are checkpointed once (the bucket bound, every fetch and
+    the filter read them).  Scoring a customer costs a dot product with
+    every article while its input row is a few hundred bytes, so adaptive
+    execution would merge the scorer's input into very few tasks; the fetch
+    runs with partition coalescing off, one task per shuffle partition, and
+    its result is checkpointed, so a lost executor does not re-score.
     """
+    spark = train.sparkSession
     bought = (
         train.filter(F.col(USER).isNotNull())
+        .select(USER, ITEM)
+        .join(model._items(), ITEM)
         .groupBy(USER)
-        .agg(F.collect_set(ITEM).alias("_bought"))
+        .agg(F.collect_set(ITEM_IDX).alias("_bought"))
         .withColumn("_nb", F.size("_bought"))
     )
+    checkpoint_root(spark)
+    bought = bought.checkpoint(eager=True)
     max_bought = bought.agg(F.max("_nb")).first()[0] or 0
     bounds = _fetch_buckets(int(max_bought))
     bucket = F.lit(bounds[-1])
@@ -117,42 +186,49 @@ def unbought_top_k(model: ALSModel, train: DataFrame, k: int) -> DataFrame:
     fetched = None
     for b in present:
         users = bought.filter(F.col("_bucket") == b).select(USER)
-        recs = model.recommendForUserSubset(users, k + b)
+        recs = model.als.recommendForUserSubset(users, k + b)
         fetched = recs if fetched is None else fetched.unionByName(recs)
     if fetched is None:
         schema = "customer_idx bigint, rank int, article_id int, als_score float"
-        return train.sparkSession.createDataFrame([], schema)
+        return spark.createDataFrame([], schema)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        fetched = fetched.checkpoint(eager=True)
 
     kept = fetched.join(bought.select(USER, "_bought"), USER).select(
         F.col(USER).cast("long").alias(USER),
         F.slice(
             F.sort_array(
                 F.transform(
-                    F.filter("recommendations", lambda r: ~F.array_contains(F.col("_bought"), r[ITEM])),
-                    lambda r: F.struct((-r["rating"]).alias("neg"), r[ITEM].alias(ITEM), r["rating"].alias("rating")),
+                    F.filter("recommendations", lambda r: ~F.array_contains(F.col("_bought"), r[ITEM_IDX])),
+                    lambda r: F.struct((-r["rating"]).alias("neg"), r[ITEM_IDX].alias(ITEM_IDX), r["rating"].alias("rating")),
                 )
             ),
             1,
             k,
         ).alias("_top"),
     )
-    return kept.select(USER, F.posexplode("_top").alias("_pos", "_r")).select(
+    ranked = kept.select(USER, F.posexplode("_top").alias("_pos", "_r")).select(
         USER,
         (F.col("_pos") + 1).cast("int").alias("rank"),
-        F.col("_r").getField(ITEM).cast("int").alias(ITEM),
+        F.col("_r").getField(ITEM_IDX).cast("long").alias(ITEM_IDX),
         F.col("_r").getField("rating").cast("float").alias("als_score"),
     )
+    return ranked.join(model._items(), ITEM_IDX).select(
+        USER, "rank", F.col(ITEM).cast("int").alias(ITEM), "als_score"
+    )
 
 
-def score_pairs(model: ALSModel, pairs: DataFrame) -> DataFrame:
+def score_pairs(model: FactorModel, pairs: DataFrame) -> DataFrame:
     """Pairs with ``score`` = dot product of the factors; null when a side is unknown.
 
-    The model refuses null ids, so rows missing either id skip the model and
-    get a null score; one row out per row in.
+    The model refuses null ids, so rows missing either id, or whose article
+    is not in the index, skip the model and get a null score; one row out per
+    row in (the index has one row per article).
     """
-    complete = F.col(USER).isNotNull() & F.col(ITEM).isNotNull()
-    scored = model.transform(pairs.filter(complete)).withColumn(
+    indexed = pairs.join(model._items(), ITEM, "left")
+    complete = F.col(USER).isNotNull() & F.col(ITEM_IDX).isNotNull()
+    scored = model.als.transform(indexed.filter(complete)).withColumn(
         "score", F.when(F.isnan("prediction"), F.lit(None)).otherwise(F.col("prediction")).cast("float")
     ).drop("prediction")
-    rest = pairs.filter(~complete).withColumn("score", F.lit(None).cast("float"))
-    return scored.unionByName(rest)
+    rest = indexed.filter(~complete).withColumn("score", F.lit(None).cast("float"))
+    return scored.unionByName(rest).drop(ITEM_IDX)

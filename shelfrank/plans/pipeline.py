@@ -129,13 +129,23 @@ class Pipeline:
         a = self.params.als_alpha if alpha is None else alpha
         return f"a{float(a):g}".replace(".", "_")
 
-    def als_model(self, alpha: float | None = None) -> ALSModel:
+    def article_coordinates(self) -> DataFrame:
+        """The factor model's article axis: dense index of the train articles."""
+        return self.stages.table("article_coordinates", lambda: factors.article_coordinates(self.train()))
+
+    def article_coordinates_small(self) -> bool:
+        if "article_coordinates_small" not in self._models:
+            self._models["article_coordinates_small"] = factors.small_enough_to_broadcast(self.article_coordinates())
+        return self._models["article_coordinates_small"]
+
+    def als_model(self, alpha: float | None = None) -> factors.FactorModel:
         key = "als_" + self._alpha_key(alpha)
         if key not in self._models:
-            model = factors.fit_factors(self.train(), self.params, alpha)
+            items, small = self.article_coordinates(), self.article_coordinates_small()
+            fitted = factors.fit_factors(self.train(), self.params, alpha, items, small)
             path = self.stages.new_path(key)
-            model.write().save(path)
-            self._models[key] = ALSModel.load(path)
+            fitted.als.write().save(path)
+            self._models[key] = factors.FactorModel(ALSModel.load(path), items, small)
         return self._models[key]
 
     def candidates(self, alpha: float | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Popularity list, factor-model candidates and batch answering."""
 
+import numpy as np
 import pytest
 
 from shelfrank.operators import factors, popularity, serving
@@ -80,6 +81,44 @@ def test_candidates_short_when_catalogue_runs_out(spark, tiny):
     assert len(user1) == n_items - 3
 
 
+def brute_force_scores(model):
+    """Every (customer, article id) dot product, from the model's factor vectors."""
+    vectors = {(r["side"], r["id"]): np.asarray(r["factors"], dtype=np.float64) for r in factors.factor_vectors(model).collect()}
+    users = sorted(i for side, i in vectors if side == "customer")
+    items = sorted(i for side, i in vectors if side == "article")
+    return {(u, a): float(vectors[("customer", u)] @ vectors[("article", a)]) for u in users for a in items}
+
+
+def test_candidates_equal_brute_force(spark, tiny):
+    train, model = tiny
+    scores = brute_force_scores(model)
+    bought = set(zip(TINY_USERS, TINY_ITEMS))
+    assert {a for _, a in scores} == set(TINY_ITEMS)
+    k = 3
+    expected = {}
+    for u in set(TINY_USERS):
+        unbought = sorted((a for (v, a) in scores if v == u and (u, a) not in bought), key=lambda a: -scores[(u, a)])
+        expected[u] = unbought[:k]
+    got = {}
+    for r in factors.unbought_top_k(model, train, k).collect():
+        got.setdefault(r["customer_idx"], []).append((r["rank"], r["article_id"], r["als_score"]))
+    assert set(got) == set(expected)
+    for u, rows in got.items():
+        assert [a for _, a, _ in sorted(rows)] == expected[u]
+        for _, a, score in rows:
+            assert score == pytest.approx(scores[(u, a)], rel=1e-4, abs=1e-5)
+
+
+def test_pair_scores_equal_brute_force(spark, tiny):
+    _, model = tiny
+    scores = brute_force_scores(model)
+    asked = spark.createDataFrame(list(scores), "customer_idx bigint, article_id int")
+    got = factors.score_pairs(model, asked).collect()
+    assert len(got) == len(scores)
+    for r in got:
+        assert r["score"] == pytest.approx(scores[(r["customer_idx"], r["article_id"])], rel=1e-4, abs=1e-5)
+
+
 def test_score_pairs_null_for_unknown(spark, tiny):
     _, model = tiny
     asked = spark.createDataFrame([(1, 10), (999, 10), (1, 999), (1, 10)], "customer_idx bigint, article_id int")
