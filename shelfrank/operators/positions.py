@@ -2,8 +2,8 @@
 
 A window with ``orderBy`` but no ``partitionBy`` moves every row into one
 task.  Instead the rows are range-partitioned on the sort key, each partition
-numbers its own rows (a running sum of a weight column), and the totals of
-the earlier partitions are added as an offset.  The offset table has one row
+numbers its own rows (or keeps a running sum of a weight column), and the
+totals of the earlier partitions are added as an offset.  The offset table has one row
 per partition, so broadcasting it is bounded by the partition count, not by
 the data.
 """
@@ -21,6 +21,25 @@ def _num_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _running_sums(ranged: DataFrame) -> DataFrame:
+    """Add _part and _local, the sum of ``_w`` over the earlier rows of the partition."""
+    with_part = ranged.withColumn("_part", F.spark_partition_id())
+    out_schema = T.StructType(with_part.schema.fields + [T.StructField("_local", T.LongType(), False)])
+
+    def local_running_sum(batches):
+        # Batches of one partition arrive in sorted order; carry the total
+        # from one batch to the next.
+        carried = 0
+        for pdf in batches:
+            w = pdf["_w"].astype("int64")
+            cum = w.cumsum() - w + carried
+            carried += int(w.sum())
+            pdf = pdf.assign(_local=cum.astype("int64"))
+            yield pdf
+
+    return with_part.mapInPandas(local_running_sum, out_schema)
+
+
 def running_position(
     df: DataFrame,
     order_by: Sequence[str | Column],
@@ -36,27 +55,22 @@ def running_position(
     the 0-based row position.
     """
     n = num_partitions or _num_partitions(df)
-    weighted = df.withColumn("_w", F.lit(1).cast("long") if weight is None else F.col(weight).cast("long"))
-    ranged = weighted.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
-    with_part = ranged.withColumn("_part", F.spark_partition_id())
-
-    out_schema = T.StructType(with_part.schema.fields + [T.StructField("_local", T.LongType(), False)])
-
-    def local_running_sum(batches):
-        # Batches of one partition arrive in sorted order; carry the total
-        # from one batch to the next.
-        carried = 0
-        for pdf in batches:
-            w = pdf["_w"].astype("int64")
-            cum = w.cumsum() - w + carried
-            carried += int(w.sum())
-            pdf = pdf.assign(_local=cum.astype("int64"))
-            yield pdf
-
+    ranged = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+    if weight is None:
+        # A generated id holds the partition number above bit 33 and the row's place below.
+        row_id = F.monotonically_increasing_id()
+        numbered = ranged.withColumn("_id", row_id).select(
+            *df.columns,
+            F.lit(1).cast("long").alias("_w"),
+            F.shiftright("_id", 33).cast("int").alias("_part"),
+            F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)).alias("_local"),
+        )
+    else:
+        numbered = _running_sums(ranged.withColumn("_w", F.col(weight).cast("long")))
     # Offsets and rows must come from one execution of the range split (its
     # bounds are sampled), so the numbered rows are checkpointed once and
     # both branches read them.
-    local = with_part.mapInPandas(local_running_sum, out_schema).checkpoint(eager=True)
+    local = numbered.checkpoint(eager=True)
     totals = local.groupBy("_part").agg(F.sum("_w").alias("_total"))
     offsets = totals.select(
         "_part",
