@@ -198,7 +198,8 @@ def similar_pairs(source: DataFrame, texts: DataFrame, threshold: float) -> Data
     )
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
     schema = T.StructType([source.schema["id"], T.StructField("shingles", T.ArrayType(T.LongType()))])
-    sets = written(source.join(wanted, "id", "left_semi").mapInArrow(_shingle_sets, schema).dropDuplicates(["id"]), "shingles")
+    # The wanted ids grow with the corpus, so the join is a merge at every size.
+    sets = written(source.join(wanted.hint("merge"), "id", "left_semi").mapInArrow(_shingle_sets, schema).dropDuplicates(["id"]), "shingles")
     common = F.size(F.array_intersect("left", "right"))
     compared = (
         pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
