@@ -129,7 +129,7 @@ def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     )
     lines = F.split(F.col(text_col), "\n", -1)
     left = F.filter(lines, lambda line, i: ~F.coalesce(F.get(F.col("_doomed"), i), F.lit(False)))
-    joined = docs.join(doomed, F.col(id_col) == F.col("_doomed_id"), "left")
+    joined = docs.join(doomed.hint("merge"), F.col(id_col) == F.col("_doomed_id"), "left")
     return (
         joined.withColumn("n_removed_lines", F.when(F.col("_doomed").isNull(), 0).otherwise(F.size(F.filter("_doomed", lambda gone: gone))))
         .withColumn(text_col, F.when(F.col("_doomed").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n")))
