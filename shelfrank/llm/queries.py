@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm.decontamination import contaminated
+from shelfrank.llm.host_reputation import judge_urls, url_parts
 from shelfrank.llm.importance import importance_sample
+from shelfrank.llm.licences import find_licences
 from shelfrank.llm.line_runs import drop_repeated_runs
+from shelfrank.llm.main_text import extract_main_text
 from shelfrank.llm.mixing import mix_sources
 from shelfrank.llm.near_duplicates import near_duplicate_groups
+from shelfrank.llm.quality_rules import rate_documents
 from shelfrank.llm.words import count_words
 
 
@@ -50,3 +54,31 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def rated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures and quality verdict of every document."""
+    return rate_documents(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its url.
+
+    The number in a page's path is the id of the document made from it; that
+    document's quality label is the page's outcome.
+    """
+    pages = _table(spark, data_dir, "pages").select("page_id", "url")
+    number = F.regexp_extract(url_parts(F.col("url"))[1], r"^/[^/]*/([0-9]{1,18})", 1)
+    labels = _table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("good"))
+    labelled = pages.withColumn("doc_id", number.try_cast("long")).join(labels, "doc_id", "left")
+    return judge_urls(labelled).select("page_id", "host", "path", "rule", "verdict")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page."""
+    return extract_main_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice in the documents with its family."""
+    return find_licences(_table(spark, data_dir, "documents"))
