@@ -31,6 +31,7 @@ BUCKETS = 1 << 18  # hashed contexts times hashed next bytes
 REPEATED, FRESH = BUCKETS, BUCKETS + 1  # a word equal to the one before it, any other word
 TARGET_ROWS = 20_000
 PRIOR_COUNT = 20.0
+RARER = 8.0
 PASSAGE = 200
 TOLERANCE = 0.1  # mean log ratio per n-gram by which a good text may fall behind
 
@@ -73,13 +74,17 @@ def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
     """Log of target over raw conditional probability per bucket.
 
     Each target distribution is drawn towards the raw one by PRIOR_COUNT
-    pseudo-observations, so rare contexts say little.  Without any target text
-    all ratios are zero.
+    pseudo-observations, so rare contexts say little.  A context that good
+    text hardly knows has no distribution to compare; it counts against a
+    text by how much rarer it is there, beyond the RARER that a different mix
+    of languages may explain.  Without any target text all ratios are zero.
     """
     context = np.append(np.arange(BUCKETS) >> NEXT_BITS, [BUCKETS >> NEXT_BITS] * 2)
     total = lambda counts: np.bincount(context, counts)[context]
     base = (raw + 0.01) / total(raw + 0.01)
-    return np.log((target + PRIOR_COUNT * base) / (total(target) + PRIOR_COUNT) / base)
+    expected = total(raw) * target.sum() / max(raw.sum(), 1)
+    rarer = np.log((total(target) + PRIOR_COUNT) / (expected + PRIOR_COUNT)) + np.log(RARER)
+    return np.log((target + PRIOR_COUNT * base) / (total(target) + PRIOR_COUNT) / base) + np.minimum(rarer, 0)
 
 
 def log_weight(text: Column, ratios: np.ndarray) -> Column:

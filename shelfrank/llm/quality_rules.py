@@ -99,12 +99,19 @@ def fit_votes(patterns: list[tuple[tuple[int, ...], int]]) -> dict[tuple[int, ..
     Returns the probability that a document with these votes is good.  Class 0
     is the good one; class r + 1 starts with the documents that rule r calls
     bad.  Within a class the votes are independent, and abstaining says nothing.
+    Votes alone can't tell a rare fault from a rule that errs now and then, so
+    the good class starts with half as many good votes again as there are
+    documents: a bad vote is a fault unless the model finds it common.
     """
-    votes = np.array([v for v, _ in patterns]).reshape(len(patterns), -1)
+    if not patterns:
+        return {}
+    votes = np.array([v for v, _ in patterns])
     n = np.array([n for _, n in patterns], float)
     bad = (votes == BAD).astype(float)
     faults = bad.sum(axis=1, keepdims=True)
-    belongs = np.hstack([np.where(faults > 0, 0.05, 0.95), np.where(faults > 0, 0.95 * bad / np.maximum(faults, 1), 0.05 / max(votes.shape[1], 1))])
+    belongs = np.hstack([np.where(faults > 0, 0.05, 0.999), np.where(faults > 0, 0.95 * bad / np.maximum(faults, 1), 0.001 / votes.shape[1])])
+    before = {GOOD: np.zeros(belongs.shape[1]), BAD: 0.0}
+    before[GOOD][0] = n.sum() / 2
     for _ in range(ROUNDS):
         weight = belongs * n[:, None]
         size = weight.sum(axis=0)
@@ -112,7 +119,7 @@ def fit_votes(patterns: list[tuple[tuple[int, ...], int]]) -> dict[tuple[int, ..
         voted = (votes != ABSTAIN).astype(float).T @ weight
         for value in (GOOD, BAD):
             cast = (votes == value).astype(float)
-            score += cast @ np.log((cast.T @ weight + 0.1) / (voted + 0.2))
+            score += cast @ np.log((cast.T @ weight + before[value] + 0.01) / (voted + before[GOOD] + 0.02))
         new = np.exp(score - score.max(axis=1, keepdims=True))
         new /= new.sum(axis=1, keepdims=True)
         moved, belongs = np.abs(new - belongs).max(initial=0.0), new
