@@ -3,7 +3,9 @@
 Spark ML has no group-wise ranking loss, so the re-ranker is a point-wise
 gradient-boosted classifier on the label "bought in the window"; the ranking
 within a customer orders its candidates by the predicted probability.  The
-tree count is chosen by early stopping on a held-out set of customers.
+tree count is chosen by early stopping on a held-out set of customers: rounds
+are added until the held-out loss has not improved for a number of rounds, and
+the model of the best round is kept.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # The model's features, in vector order.
@@ -39,7 +41,6 @@ MISSING_CATEGORY = "missing"
 # Stand-in for a missing numeric value inside the model input only; trees
 # split it off from every real value.
 MISSING_NUMBER = -1.0e9
-ROWS_PER_FIT_PARTITION = 500_000
 
 
 def ranker_input(features: DataFrame) -> DataFrame:
@@ -66,6 +67,21 @@ def _assembler_inputs() -> list[str]:
     return [f"_x_{n}" if n != CATEGORICAL else "_x_group" for n in RANKER_FEATURES]
 
 
+def best_round(curve: Sequence[float], patience: int) -> tuple[int, bool]:
+    """The round (from 1) that early stopping keeps, and whether it stopped within the curve.
+
+    Rounds are read in order; the search ends once ``patience`` rounds in a row
+    have not improved on the lowest loss so far.
+    """
+    best = 0
+    for at, loss in enumerate(curve):
+        if loss < curve[best]:
+            best = at
+        elif at - best >= patience:
+            return best + 1, True
+    return best + 1, False
+
+
 def fit_ranker(
     train_rows: DataFrame,
     stop_rows: DataFrame,
@@ -73,32 +89,57 @@ def fit_ranker(
     learning_rate: float,
     depth: int,
     seed: int,
-) -> PipelineModel:
-    """Fit indexer + assembler + boosted trees; ``stop_rows`` drive early stopping."""
-    both = train_rows.withColumn("_is_stop", F.lit(False)).unionByName(
-        stop_rows.withColumn("_is_stop", F.lit(True)), allowMissingColumns=True
-    )
-    prepared = _numeric_inputs(both).withColumn("_label", F.col("label").cast("double"))
-    # Boosting runs several small jobs per round; partitions sized by rows
-    # keep per-task work meaningful on small samples and parallel on large ones.
-    n_rows = prepared.count()
-    prepared = prepared.repartition(max(1, -(-n_rows // ROWS_PER_FIT_PARTITION)))
+    patience: int = 50,
+) -> tuple[PipelineModel, list[float]]:
+    """Fit indexer + assembler + boosted trees; ``stop_rows`` decide the number of rounds.
+
+    Returns the model of the best round and the held-out log loss after every
+    round tried.  With one seed a longer fit begins with the rounds of a
+    shorter one, so the number of rounds doubles until patience runs out or
+    ``max_rounds`` is reached; the trees after the best round are then cut off.
+    """
+    # A shuffle lets adaptive execution size the partitions: boosting runs
+    # several jobs per round, and tiny partitions would cost more than they do.
+    prepared = _numeric_inputs(train_rows).withColumn("_label", F.col("label").cast("double")).repartition("customer_idx").persist()
     indexer = StringIndexer(inputCol=CATEGORICAL, outputCol="_x_group", handleInvalid="keep", stringOrderType="alphabetAsc")
     assembler = VectorAssembler(inputCols=_assembler_inputs(), outputCol="_features")
-    gbt = GBTClassifier(
-        featuresCol="_features",
-        labelCol="_label",
-        maxIter=max_rounds,
-        stepSize=learning_rate,
-        maxDepth=depth,
-        seed=seed,
-        validationIndicatorCol="_is_stop",
-        validationTol=0.0,
-        maxBins=64,
-        cacheNodeIds=True,
-        checkpointInterval=10,
+
+    def fit(rounds: int) -> PipelineModel:
+        gbt = GBTClassifier(
+            featuresCol="_features",
+            labelCol="_label",
+            maxIter=rounds,
+            stepSize=learning_rate,
+            maxDepth=depth,
+            seed=seed,
+            maxBins=64,
+            cacheNodeIds=True,
+            checkpointInterval=10,
+        )
+        return Pipeline(stages=[indexer, assembler, gbt]).fit(prepared)
+
+    try:
+        rounds = min(max_rounds, 5 * patience)
+        while True:
+            model = fit(rounds)
+            curve = validation_curve(model, stop_rows)
+            best, stopped = best_round(curve, patience)
+            if stopped or rounds == max_rounds:
+                break
+            rounds = min(max_rounds, 2 * rounds)
+        return first_rounds(model, best), curve
+    finally:
+        prepared.unpersist()
+
+
+def first_rounds(model: PipelineModel, n: int) -> PipelineModel:
+    """The same model with its first ``n`` boosted trees only."""
+    whole = boosted_trees(model)._java_obj
+    jvm = SparkSession.active().sparkContext._jvm
+    cut = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+        whole.uid(), whole.trees()[:n], whole.treeWeights()[:n], whole.numFeatures(), whole.numClasses()
     )
-    return Pipeline(stages=[indexer, assembler, gbt]).fit(prepared)
+    return PipelineModel([*model.stages[:-1], GBTClassificationModel(whole.copyValues(cut, whole.extractParamMap()))])
 
 
 def boosted_trees(model: PipelineModel) -> GBTClassificationModel:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.popularity import list_as_row
 
-VALID_ID = r"^[0-9a-f]{64}$"
+VALID_ID = r"\A[0-9a-f]{64}\z"
 
 
 def candidate_lists(candidates: DataFrame) -> DataFrame:

@@ -129,7 +129,7 @@ def cold_users(spark: SparkSession, data_dir: str, split: str = "valid") -> Data
     n_cold = cold.agg(F.count(F.lit(1)).alias("_cold"))
     n_all = p.eval_customers(split).agg(F.count(F.lit(1)).alias("_total"))
     share = n_cold.withColumn("_one", F.lit(1)).join(n_all.withColumn("_one", F.lit(1)), "_one").select(
-        "_one", (F.col("_cold") / F.col("_total")).alias("cold_share")
+        "_one", F.try_divide("_cold", "_total").alias("cold_share")
     )
     return cold.withColumn("_one", F.lit(1)).join(F.broadcast(share), "_one").select("customer_idx", "cold_share")
 
@@ -246,13 +246,12 @@ def ranker_learning_rate_sweep(
 ) -> DataFrame:
     """Ranker refit per learning rate on one customer sample: best round, its score, top 5 features."""
     p = pipeline(spark, data_dir)
-    stop_rows = p.ranker_stop_rows()
     rows = []
     for lr in rates:
         model = p.ranker_model(lr)
-        curve = ranker.validation_curve(model, stop_rows)
-        best_round = len(curve)
-        rows.append((float(lr), int(best_round), float(curve[best_round - 1]), ranker.top_features(ranker.importance_rows(model))))
+        curve = p.ranker_curves[lr]
+        best, _ = ranker.best_round(curve, p.params.ranker_patience)
+        rows.append((float(lr), best, float(curve[best - 1]), ranker.top_features(ranker.importance_rows(model))))
     return spark.createDataFrame(
         rows, "learning_rate double, best_iteration int, best_score double, top_features array<string>"
     )

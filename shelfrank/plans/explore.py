@@ -453,7 +453,7 @@ def price_constancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of frequently sold articles with one price; median std of the others."""
     pv = price_variation_of(_clean(spark, data_dir))
     return pv.agg(
-        (F.count(F.when(F.coalesce(F.col("price_std"), F.lit(0.0)) == 0, 1)) / F.count(F.lit(1))).alias("constant_share"),
+        F.try_divide(F.count(F.when(F.coalesce(F.col("price_std"), F.lit(0.0)) == 0, 1)), F.count(F.lit(1))).alias("constant_share"),
         F.median(F.when(F.col("price_std") > 0, F.col("price_std"))).alias("median_std"),
         F.count(F.lit(1)).alias("n_articles"),
     )

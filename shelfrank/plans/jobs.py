@@ -556,8 +556,13 @@ def feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eval_features_job(spark: SparkSession, data_dir: str, split: str = "valid") -> DataFrame:
-    """Unlabelled feature rows of a split's customers: model candidates if warm, popularity if cold."""
-    return pipeline(spark, data_dir).eval_features(split)
+    """Write the valid and test feature tables and return the one asked for.
+
+    Rows are unlabelled; warm customers have their model candidates, cold ones
+    the popularity list.
+    """
+    p = pipeline(spark, data_dir)
+    return {name: p.eval_features(name) for name in ("valid", "test")}[split]
 
 
 def cold_fallback_candidates(spark: SparkSession, data_dir: str, split: str = "valid") -> DataFrame:

@@ -40,6 +40,7 @@ class Pipeline:
             work_dir = f"{checkpoint_root(spark)}/shelfrank/{app}/{digest}"
         self.stages = Stages(spark, work_dir)
         self._models: dict[str, object] = {}
+        self.ranker_curves: dict[float, list[float]] = {}
 
     @classmethod
     def for_session(cls, spark: SparkSession, data_dir: str, params: Params = DEFAULT) -> Pipeline:
@@ -304,8 +305,8 @@ class Pipeline:
         lr = p.ranker_learning_rate if learning_rate is None else learning_rate
         key = f"ranker_lr{lr:g}".replace(".", "_")
         if key not in self._models:
-            model = ranker.fit_ranker(
-                self.ranker_sample(), self.ranker_stop_rows(), p.ranker_max_rounds, lr, p.ranker_depth, p.seed
+            model, self.ranker_curves[lr] = ranker.fit_ranker(
+                self.ranker_sample(), self.ranker_stop_rows(), p.ranker_max_rounds, lr, p.ranker_depth, p.seed, p.ranker_patience
             )
             path = self.stages.new_path(key)
             model.write().save(path)

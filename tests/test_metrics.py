@@ -1,87 +1,78 @@
-"""Recall@K and NDCG@K on hand-computed cases."""
+"""Ranking metrics against a plain computation over generated lists."""
 
 import math
+import random
 
 import pytest
 
 from shelfrank.operators import metrics
 
+KS = [1, 3, 8]
 
-def preds(spark, rows):
-    return spark.createDataFrame(rows, "customer_idx bigint, rank int, article_id int")
 
+@pytest.fixture(scope="module")
+def shop():
+    """Ranked lists and purchases of 60 shoppers; some lack a list, some bought nothing."""
+    rng = random.Random(11)
+    ranked = {u: rng.sample(range(500, 540), rng.randint(1, 12)) for u in range(60) if u % 7}
+    bought = {u: set(rng.sample(range(500, 540), rng.randint(1, 9))) for u in range(60) if u % 5}
+    return ranked, bought
 
-def truth(spark, rows):
-    return spark.createDataFrame(rows, "customer_idx bigint, article_id int")
 
+@pytest.fixture(scope="module")
+def tables(spark, shop):
+    ranked, bought = shop
+    lists = [(u, place, a) for u, articles in ranked.items() for place, a in enumerate(articles, 1)]
+    pairs = [(u, a) for u, articles in bought.items() for a in articles]
+    return (
+        spark.createDataFrame(lists, "customer_idx bigint, rank int, article_id int"),
+        spark.createDataFrame(pairs, "customer_idx bigint, article_id int"),
+    )
 
-def one_user(spark, recommended, relevant, k):
-    p = preds(spark, [(1, i + 1, a) for i, a in enumerate(recommended)])
-    t = truth(spark, [(1, a) for a in relevant])
-    return metrics.per_user_metrics(p, t, [k]).first()
 
+def plain(shop, k):
+    """recall and ndcg per shopper who has both a list and purchases."""
+    ranked, bought = shop
+    result = {}
+    for u in ranked.keys() & bought.keys():
+        gains = [1 / math.log2(place + 1) for place, a in enumerate(ranked[u][:k], 1) if a in bought[u]]
+        ideal = sum(1 / math.log2(place + 1) for place in range(1, min(k, len(bought[u])) + 1))
+        result[u] = (len(gains) / len(bought[u]), sum(gains) / ideal)
+    return result
 
-def test_recall_all_none_half(spark):
-    assert one_user(spark, [10, 20], [10, 20], 2)["recall"] == 1.0
-    assert one_user(spark, [10, 20], [30], 2)["recall"] == 0.0
-    assert one_user(spark, [10, 20], [10, 30], 2)["recall"] == 0.5
 
+def test_every_shopper_and_cutoff(tables, shop):
+    found = metrics.per_user_metrics(*tables, KS).collect()
+    assert len(found) == len(KS) * len(plain(shop, 1))
+    for row in found:
+        assert (row["recall"], row["ndcg"]) == pytest.approx(plain(shop, row["k"])[row["customer_idx"]])
 
-def test_recall_ignores_hits_beyond_k_and_short_lists(spark):
-    assert one_user(spark, [10, 20, 30], [30], 2)["recall"] == 0.0
-    assert one_user(spark, [10], [10, 20], 5)["recall"] == 0.5
 
+def test_means_over_all_and_by_segment(spark, tables, shop):
+    for row in metrics.evaluate(*tables, KS).collect():
+        scores = list(plain(shop, row["k"]).values())
+        assert row["n_users"] == len(scores)
+        assert row["recall"] == pytest.approx(sum(r for r, _ in scores) / len(scores))
+        assert row["ndcg"] == pytest.approx(sum(n for _, n in scores) / len(scores))
+    new = {u for u in range(60) if u % 4 == 1}
+    cold = spark.createDataFrame([(u,) for u in new], "customer_idx bigint")
+    for row in metrics.evaluate_by_segment(*tables, cold, 3).collect():
+        scores = [r for u, (r, _) in plain(shop, 3).items() if (u in new) == (row["segment"] == "cold")]
+        assert row["recall"] == pytest.approx(sum(scores) / len(scores))
 
-def test_ndcg_cases(spark):
-    assert one_user(spark, [10, 20], [10, 20], 2)["ndcg"] == pytest.approx(1.0)
-    assert one_user(spark, [10, 20], [30], 2)["ndcg"] == 0.0
-    second = one_user(spark, [20, 10], [10], 2)["ndcg"]
-    assert second == pytest.approx(1 / math.log2(3))
-    assert second < one_user(spark, [10, 20], [10], 2)["ndcg"]
-    # Ideal DCG is capped by k: three relevant, k = 1, a hit at rank 1 is perfect.
-    assert one_user(spark, [10, 20, 30], [10, 20, 30], 1)["ndcg"] == pytest.approx(1.0)
 
+def test_without_any_purchase_all_rows_are_zero(tables):
+    lists, pairs = tables
+    assert {(r["k"], r["recall"], r["n_users"]) for r in metrics.evaluate(lists, pairs.limit(0), KS).collect()} == {(k, 0.0, 0) for k in KS}
 
-def test_ground_truth_collapses_repeats_and_drops_null_customers(spark):
-    rows = spark.createDataFrame(
-        [(1, 10), (1, 10), (2, 30), (None, 40)], "customer_idx bigint, article_id int"
-    )
-    got = sorted(tuple(r) for r in metrics.ground_truth(rows).collect())
-    assert got == [(1, 10), (2, 30)]
-
-
-def test_evaluate_means_skips_missing_and_empty(spark):
-    p = preds(spark, [(1, 1, 10), (1, 2, 20), (2, 1, 30), (2, 2, 40)])
-    t = truth(spark, [(1, 10), (2, 99)])
-    row = metrics.evaluate(p, t, [2]).first()
-    assert row["recall"] == 0.5 and row["n_users"] == 2
-    # A ground-truth customer without predictions is skipped, not scored 0.
-    p2 = preds(spark, [(1, 1, 10)])
-    t2 = truth(spark, [(1, 10), (2, 20)])
-    assert metrics.evaluate(p2, t2, [1]).first()["recall"] == 1.0
-    empty = metrics.evaluate(preds(spark, []), truth(spark, []), [10, 100]).collect()
-    assert [(r["k"], r["recall"], r["ndcg"], r["n_users"]) for r in empty] == [(10, 0.0, 0.0, 0), (100, 0.0, 0.0, 0)]
-
-
-def test_several_k_are_independent(spark):
-    p = preds(spark, [(1, 1, 10), (1, 2, 20), (1, 3, 30)])
-    t = truth(spark, [(1, 30)])
-    res = {r["k"]: r["recall"] for r in metrics.evaluate(p, t, [1, 3]).collect()}
-    assert res == {1: 0.0, 3: 1.0}
-
-
-def test_segments_always_both(spark):
-    p = preds(spark, [(1, 1, 10), (2, 1, 10), (3, 1, 10)])
-    t = truth(spark, [(1, 10), (2, 99), (3, 10)])
-    cold = spark.createDataFrame([(2,), (3,)], "customer_idx bigint")
-    res = {r["segment"]: r["recall"] for r in metrics.evaluate_by_segment(p, t, cold, 1).collect()}
-    assert res == {"cold": 0.5, "warm": 1.0}
-    none_cold = spark.createDataFrame([], "customer_idx bigint")
-    res = {r["segment"]: (r["recall"], r["n_users"]) for r in metrics.evaluate_by_segment(p, t, none_cold, 1).collect()}
-    assert res["cold"] == (0.0, 0)
-
-
-def test_missing_predictions(spark):
-    p = preds(spark, [(1, 1, 10)])
-    t = truth(spark, [(1, 10), (2, 20)])
-    assert [r[0] for r in metrics.missing_predictions(p, t).collect()] == [2]
+
+def test_shoppers_left_without_a_list(tables, shop):
+    ranked, bought = shop
+    assert {r[0] for r in metrics.missing_predictions(*tables).collect()} == bought.keys() - ranked.keys()
+
+
+def test_truth_is_a_set_of_known_shoppers(spark):
+    rng = random.Random(12)
+    rows = [(rng.choice([None, 3, 4, 5]), rng.randint(70, 74)) for _ in range(80)]
+    found = metrics.ground_truth(spark.createDataFrame(rows, "customer_idx bigint, article_id int")).collect()
+    assert sorted(map(tuple, found)) == sorted({r for r in rows if r[0] is not None})

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from shelfrank.operators import ranker
 from shelfrank.operators.features import FEATURE_COLUMNS
 
@@ -38,7 +40,7 @@ def rows(n_users, seed):
 def test_ranker_keeps_candidates_and_ranks(spark):
     train = spark.createDataFrame(rows(40, 1), SCHEMA).drop("candidate_rank")
     stop = spark.createDataFrame(rows(10, 2), SCHEMA)
-    model = ranker.fit_ranker(train, stop, max_rounds=5, learning_rate=0.1, depth=3, seed=42)
+    model, tried = ranker.fit_ranker(train, stop, max_rounds=5, learning_rate=0.1, depth=3, seed=42)
     evalrows = spark.createDataFrame(rows(12, 3), SCHEMA).drop("label")
     ranked = ranker.rank_by_score(ranker.score_rows(model, evalrows)).collect()
     by_user = {}
@@ -55,7 +57,15 @@ def test_ranker_keeps_candidates_and_ranks(spark):
     assert [r["position"] for r in importance] == list(range(1, 15))
     assert all(r["importance"] >= 0 for r in importance)
     curve = ranker.validation_curve(model, stop)
-    assert 1 <= len(curve) <= 5
+    assert 1 <= len(curve) <= len(tried) == 5
+    assert curve == pytest.approx(tried[: len(curve)]) and curve[-1] == pytest.approx(min(tried))
+
+
+def test_patience_reads_past_a_dip():
+    dips_twice = [0.9, 0.5, 0.6, 0.7, 0.4, 0.45, 0.5, 0.55, 0.1]
+    assert ranker.best_round(dips_twice, 1) == (2, True)
+    assert ranker.best_round(dips_twice, 4) == (9, False)
+    assert ranker.best_round(dips_twice, 3) == (5, True)
 
 
 def test_ranker_input_shapes_columns(spark):

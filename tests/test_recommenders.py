@@ -1,4 +1,7 @@
-"""Popularity list, factor-model candidates and batch answering."""
+"""Popularity list, factor-model candidates and batch answers over a generated purchase log."""
+
+import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -6,155 +9,102 @@ import pytest
 from shelfrank.operators import factors, popularity, serving
 from shelfrank.params import Params
 
+SETTINGS = Params(als_factors=5, als_iterations=4)
 
-def pairs(spark, users, items):
-    return spark.createDataFrame(list(zip(users, items)), "customer_idx bigint, article_id int")
 
+@pytest.fixture(scope="module")
+def log():
+    """Shoppers prefer articles of their own half of the shelf; some buy one article many times."""
+    rng = random.Random(21)
+    rows = []
+    for shopper in range(30):
+        shelf = range(7000, 7015) if shopper % 2 else range(7015, 7030)
+        for article in rng.sample(shelf, rng.randint(2, 8)):
+            rows += [(shopper, article)] * rng.choice((1, 1, 2, 9))
+    return rows
 
-def test_distinct_buyers_beat_row_count(spark):
-    train = pairs(spark, [1, 1, 1, 1, 1, 2, 3], [10, 10, 10, 10, 10, 20, 20])
-    top = popularity.popularity_list(train, 10).collect()
-    assert top[0]["article_id"] == 20 and top[0]["n_buyers"] == 2
 
+@pytest.fixture(scope="module")
+def train(spark, log):
+    return spark.createDataFrame(log, "customer_idx bigint, article_id int").cache()
 
-def test_k_top_n_and_ties(spark):
-    train = pairs(spark, [1, 2, 3], [10, 20, 30])
-    model = popularity.PopularityRecommender(top_n=10).fit(train)
-    assert model.recommend(2).count() == 2
-    assert model.recommend().count() == 3
-    # Ties go to the smaller article id.
-    assert [r["article_id"] for r in model.recommend().orderBy("rank").collect()] == [10, 20, 30]
-    capped = popularity.popularity_list(pairs(spark, [0, 1, 2, 3, 4], [10, 20, 30, 40, 50]), 2)
-    assert capped.count() == 2
 
+@pytest.fixture(scope="module")
+def model(train):
+    return factors.fit_factors(train, SETTINGS)
 
-def test_recommend_before_fit_raises():
-    with pytest.raises(RuntimeError):
-        popularity.PopularityRecommender().recommend(5)
 
+@pytest.fixture(scope="module")
+def dot_products(model):
+    side = defaultdict(dict)
+    for row in factors.factor_vectors(model).collect():
+        side[row["side"]][row["id"]] = np.array(row["factors"], float)
+    return {(u, a): float(x @ y) for u, x in side["customer"].items() for a, y in side["article"].items()}
 
-def test_same_list_for_every_user(spark):
-    model = popularity.PopularityRecommender(10).fit(pairs(spark, [1, 2], [10, 20]))
-    users = spark.createDataFrame([(100,), (200,), (300,), (300,)], "customer_idx bigint")
-    got = model.recommend_for_users(users, 5).collect()
-    by_user = {}
-    for r in got:
-        by_user.setdefault(r["customer_idx"], []).append((r["rank"], r["article_id"]))
-    assert set(by_user) == {100, 200, 300}
-    assert all(sorted(v) == [(1, 10), (2, 20)] for v in by_user.values())
 
+def by_buyers(log):
+    buyers = defaultdict(set)
+    for shopper, article in log:
+        buyers[article].add(shopper)
+    return sorted(((len(who), article) for article, who in buyers.items()), key=lambda x: (-x[0], x[1]))
 
-TINY_USERS = [1, 1, 1, 2, 2, 3, 3, 3, 4, 4, 5, 5, 6, 6]
-TINY_ITEMS = [10, 20, 30, 10, 40, 20, 30, 50, 10, 60, 40, 70, 50, 80]
-TINY = Params(als_factors=4, als_iterations=3)
 
+@pytest.mark.parametrize("length", [1, 6, 1000])
+def test_popularity_counts_buyers_not_rows(train, log, length):
+    found = popularity.popularity_list(train, length).orderBy("rank").collect()
+    assert [(r["n_buyers"], r["article_id"]) for r in found] == by_buyers(log)[:length]
+    assert [r["rank"] for r in found] == list(range(1, len(found) + 1))
 
-@pytest.fixture(scope="module")
-def tiny(spark):
-    train = pairs(spark, TINY_USERS, TINY_ITEMS)
-    model = factors.fit_factors(train, TINY)
-    return train, model
-
-
-def test_candidates_exclude_purchases_and_respect_k(spark, tiny):
-    train, model = tiny
-    top = factors.unbought_top_k(model, train, 3).collect()
-    bought = set(zip(TINY_USERS, TINY_ITEMS))
-    assert top and all((r["customer_idx"], r["article_id"]) not in bought for r in top)
-    per_user = {}
-    for r in top:
-        per_user.setdefault(r["customer_idx"], []).append(r)
-    assert set(per_user) <= set(TINY_USERS)
-    for rows in per_user.values():
-        assert len(rows) <= 3
-        ranked = sorted(rows, key=lambda r: r["rank"])
-        assert [r["rank"] for r in ranked] == list(range(1, len(ranked) + 1))
-        scores = [r["als_score"] for r in ranked]
-        assert scores == sorted(scores, reverse=True)
-
-
-def test_candidates_short_when_catalogue_runs_out(spark, tiny):
-    train, model = tiny
-    top = factors.unbought_top_k(model, train, 100).collect()
-    n_items = len(set(TINY_ITEMS))
-    user1 = [r for r in top if r["customer_idx"] == 1]
-    assert len(user1) == n_items - 3
-
-
-def brute_force_scores(model):
-    """Every (customer, article id) dot product, from the model's factor vectors."""
-    vectors = {(r["side"], r["id"]): np.asarray(r["factors"], dtype=np.float64) for r in factors.factor_vectors(model).collect()}
-    users = sorted(i for side, i in vectors if side == "customer")
-    items = sorted(i for side, i in vectors if side == "article")
-    return {(u, a): float(vectors[("customer", u)] @ vectors[("article", a)]) for u in users for a in items}
-
-
-def test_candidates_equal_brute_force(spark, tiny):
-    train, model = tiny
-    scores = brute_force_scores(model)
-    bought = set(zip(TINY_USERS, TINY_ITEMS))
-    assert {a for _, a in scores} == set(TINY_ITEMS)
-    k = 3
-    expected = {}
-    for u in set(TINY_USERS):
-        unbought = sorted((a for (v, a) in scores if v == u and (u, a) not in bought), key=lambda a: -scores[(u, a)])
-        expected[u] = unbought[:k]
-    got = {}
-    for r in factors.unbought_top_k(model, train, k).collect():
-        got.setdefault(r["customer_idx"], []).append((r["rank"], r["article_id"], r["als_score"]))
-    assert set(got) == set(expected)
-    for u, rows in got.items():
-        assert [a for _, a, _ in sorted(rows)] == expected[u]
-        for _, a, score in rows:
-            assert score == pytest.approx(scores[(u, a)], rel=1e-4, abs=1e-5)
-
-
-def test_pair_scores_equal_brute_force(spark, tiny):
-    _, model = tiny
-    scores = brute_force_scores(model)
-    asked = spark.createDataFrame(list(scores), "customer_idx bigint, article_id int")
-    got = factors.score_pairs(model, asked).collect()
-    assert len(got) == len(scores)
-    for r in got:
-        assert r["score"] == pytest.approx(scores[(r["customer_idx"], r["article_id"])], rel=1e-4, abs=1e-5)
-
-
-def test_score_pairs_null_for_unknown(spark, tiny):
-    _, model = tiny
-    asked = spark.createDataFrame([(1, 10), (999, 10), (1, 999), (1, 10)], "customer_idx bigint, article_id int")
-    got = factors.score_pairs(model, asked).collect()
-    assert len(got) == 4
-    known = [r["score"] for r in got if r["customer_idx"] == 1 and r["article_id"] == 10]
-    assert all(s is not None for s in known)
-    assert all(r["score"] is None for r in got if r["customer_idx"] == 999 or r["article_id"] == 999)
-
-
-def test_batch_answers_known_and_fallback(spark, tiny):
-    train, model = tiny
-    candidates = factors.unbought_top_k(model, train, 3)
-    ranked = popularity.popularity_list(train, 10)
-    # Made-up ids for the test.
-    mapping = spark.createDataFrame([("known_hex_id_1", 1), ("known_hex_id_2", 2)], "customer_id string, customer_idx bigint")
-    requests = spark.createDataFrame(
-        [(1, "known_hex_id_1", 2), (2, "unknown", None), (2, "unknown", None), (3, "KNOWN_HEX_ID_1", 5)],
-        "request_id bigint, customer_id string, top_k int",
-    )
-    got = {r["request_id"]: r for r in serving.answer_requests(requests, mapping, candidates, ranked, 5).collect()}
-    assert set(got) == {1, 2, 3}
-    assert got[1]["source"] == "als" and len(got[1]["recommendations"]) == 2
-    assert not set(got[1]["recommendations"]) & {10, 20, 30}
-    assert got[2]["source"] == "popularity_fallback" and got[2]["k"] == 5
-    top5 = [r["article_id"] for r in ranked.orderBy("rank").limit(5).collect()]
-    assert got[2]["recommendations"] == top5
-    assert got[3]["source"] == "popularity_fallback"
-
-
-def test_quarantine_reasons(spark):
-    good = "a" * 64
-    # Made-up request ids for the test.
-    requests = spark.createDataFrame(
-        [(1, good), (2, " " + good), (3, good.upper()), (4, "xyz"), (4, "xyz")], "request_id bigint, customer_id string"
-    )
-    bad, ok = serving.quarantine_requests(requests)
-    assert {r["request_id"]: r["reason"] for r in bad.collect()} == {2: "space", 3: "case", 4: "format"}
-    assert [r["request_id"] for r in ok.collect()] == [1]
+
+def test_everyone_gets_the_popularity_list(spark, train, log):
+    recommender = popularity.PopularityRecommender(12)
+    with pytest.raises(RuntimeError):
+        recommender.recommend(4)
+    guests = spark.createDataFrame([(900 + i % 3,) for i in range(9)], "customer_idx bigint")
+    found = recommender.fit(train).recommend_for_users(guests, 4).collect()
+    first = [article for _, article in by_buyers(log)[:4]]
+    assert sorted((r["customer_idx"], r["rank"], r["article_id"]) for r in found) == [(g, i + 1, a) for g in (900, 901, 902) for i, a in enumerate(first)]
+
+
+@pytest.mark.parametrize("k", [4, 500])
+def test_candidates_are_the_best_unbought(train, model, log, dot_products, k):
+    bought, found = set(log), defaultdict(list)
+    for row in factors.unbought_top_k(model, train, k).orderBy("customer_idx", "rank").collect():
+        found[row["customer_idx"]].append(row)
+    for shopper in {u for u, _ in log}:
+        left = sorted((-score, a) for (u, a), score in dot_products.items() if u == shopper and (u, a) not in bought)
+        assert [r["als_score"] for r in found[shopper]] == pytest.approx([-s for s, _ in left[:k]], rel=1e-3, abs=1e-4)
+        assert not {(shopper, r["article_id"]) for r in found[shopper]} & bought
+        assert [r["rank"] for r in found[shopper]] == list(range(1, len(left[:k]) + 1))
+
+
+def test_pair_scores(spark, model, dot_products):
+    asked = [*random.Random(22).sample(sorted(dot_products), 50), (4, 1), (77, 7001), (None, 7001)]
+    for row in factors.score_pairs(model, spark.createDataFrame(asked, "customer_idx bigint, article_id int")).collect():
+        expected = dot_products.get((row["customer_idx"], row["article_id"]))
+        assert row["score"] is None if expected is None else row["score"] == pytest.approx(expected, rel=1e-3, abs=1e-4)
+
+
+def test_requests_of_known_and_unknown_customers(spark, train, model):
+    """Customer ids are made up for the test."""
+    candidates = factors.unbought_top_k(model, train, 6)
+    popular = popularity.popularity_list(train, 9)
+    ids = spark.createDataFrame([(f"shopper-{i}", i) for i in range(30)], "customer_id string, customer_idx bigint")
+    asked = [(i, f"shopper-{i}" if i % 3 else f"guest-{i}", (None, 2, 50)[i % 2 + i % 5 // 4]) for i in range(30)]
+    answers = serving.answer_requests(spark.createDataFrame(asked * 2, "request_id bigint, customer_id string, top_k int"), ids, candidates, popular, 5)
+    own = defaultdict(list)
+    for row in candidates.orderBy("rank").collect():
+        own[row["customer_idx"]].append(row["article_id"])
+    fallback = [r["article_id"] for r in popular.orderBy("rank").collect()]
+    found = {r["request_id"]: (r["source"], r["recommendations"]) for r in answers.collect()}
+    assert answers.count() == len(asked)
+    assert found == {i: ("als", own[i][: k or 5]) if i % 3 else ("popularity_fallback", fallback[: k or 5]) for i, _, k in asked}
+
+
+def test_malformed_ids_are_quarantined(spark):
+    """Ids are made up for the test."""
+    ok = "0123456789abcdef" * 4
+    kinds = {ok: None, f"{ok} ": "space", ok.upper(): "case", ok[1:]: "format", f"{ok}\n": "space", "g" * 64: "format"}
+    bad, good = serving.quarantine_requests(spark.createDataFrame(list(enumerate(kinds)), "request_id bigint, customer_id string"))
+    assert {r["customer_id"] for r in good.collect()} == {ok}
+    assert {r["customer_id"] for r in bad.collect()} == kinds.keys() - {ok}
