@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.frames import with_row
+from shelfrank.operators.positions import nearest_rank_quantiles
 from shelfrank.sources import tables
 from shelfrank.plans.jobs import pipeline
 from shelfrank.plans.sql_statements import with_base
@@ -212,6 +213,35 @@ FROM purchases
 """
 
 
+def price_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase rows priced under half or over twice their article's usual range.
+
+    The usual range is the middle half of the article's prices; articles with
+    fewer than ten rows have none.
+    """
+    raw = pipeline(spark, data_dir).typed("purchases")
+    quartile = lambda q: F.max(F.when(F.col("q") == q, F.col("value"))).cast("float")
+    usual = (
+        nearest_rank_quantiles(raw, "price", [0.25, 0.75], ["article_id"])
+        .filter("n >= 10")
+        .groupBy("article_id")
+        .agg(quartile(0.25).alias("usual_low"), quartile(0.75).alias("usual_high"), F.max("n").alias("n_sales"))
+    )
+    far = (F.col("price") * 2 < F.col("usual_low")) | (F.col("price") > F.col("usual_high") * 2)
+    return raw.join(usual, "article_id").filter(far).select(*raw.columns, "usual_low", "usual_high", "n_sales")
+
+
+PRICE_OUTLIER_ROWS_SQL = """
+WITH usual AS (
+  SELECT article_id, prices[CAST(floor(0.25 * (n - 1) + 0.5) AS BIGINT) + 1] AS usual_low,
+         prices[CAST(floor(0.75 * (n - 1) + 0.5) AS BIGINT) + 1] AS usual_high, n AS n_sales
+  FROM (SELECT article_id, list(price ORDER BY price) AS prices, count(*) AS n FROM purchases GROUP BY article_id HAVING count(*) >= 10)
+)
+SELECT p.*, usual_low, usual_high, n_sales FROM purchases p JOIN usual USING (article_id)
+WHERE price * 2 < usual_low OR price > usual_high * 2
+"""
+
+
 def outlier_lookup_of(clean: DataFrame, day: dt.date, article_id: int) -> DataFrame:
     buyers = (
         clean.filter((F.col("t_dat") == F.lit(day)) & (F.col("article_id") == F.lit(article_id)))
