@@ -114,7 +114,9 @@ def contaminated(
         met.select("id", "item", (F.col("n") / F.col("n_windows")).alias("coverage"), "shifts").filter(F.col("coverage") >= threshold), "found"
     )
     both = [template_words(F.col("text")).alias("template"), plain_words(F.col("text")).alias("plain")]
-    doc_slots = _slots(source.join(found.select("id").distinct(), "id", "left_semi").select("id", *both), "doc_value")
+    few = found.select("id").distinct()
+    few = F.broadcast(few) if found.count() <= BROADCAST_WINDOWS else few
+    doc_slots = _slots(source.join(few, "id", "left_semi").select("id", *both), "doc_value")
     item_slots = _slots(items.withColumnRenamed("item_text", "text").select("item", *both), "item_value").withColumnRenamed("place", "item_place")
     aligned = (
         found.select("id", "item", F.explode("shifts").alias("shift"))
