@@ -6,7 +6,8 @@ the validators agree, with the headers that such an answer may update.
 
 The as-of join runs within (url, period): one page may hold a large part of all
 captures, so a page's history is cut into periods.  What a period inherits is
-the last response of the periods before it, one row per page and period.
+the last response of the periods before it, one row per page and period.  Responses
+travel with their headers, so nothing has to be looked up by record afterwards.
 """
 
 from __future__ import annotations
@@ -55,33 +56,34 @@ def resolve_revisits(captures: DataFrame, period: str = "month") -> DataFrame:
     Revisits without url or time are ``missing``.  Repeated revisit rows are
     returned as often as they occur.
     """
-    headers = lower_names(F.col("headers"))
+    own_page = F.concat(F.lit(" "), F.col("record_id").cast("string"))  # a record without url is alone on its page
+    is_full = (F.col("kind") == "response") & (F.col("status") == 200) & F.col("captured_at").isNotNull()
+    response = F.struct(
+        F.col("record_id").alias("response_id"), F.col("captured_at").alias("response_at"), F.col("headers").alias("stored"), F.col("payload_digest").alias("digest")
+    )
     records = written(
-        captures.filter("kind in ('response', 'revisit')").select(
-            "record_id", "url", "captured_at", "kind", "status", "payload_digest", canonical_url(F.col("url")).alias("page"),
-            F.date_trunc(period, "captured_at").alias("period"), headers.alias("headers"),
+        captures.filter("kind in ('response', 'revisit')")
+        .withColumn("headers", lower_names(F.col("headers")))
+        .select(
+            "record_id", "url", "captured_at", "kind", F.coalesce(canonical_url(F.col("url")), own_page).alias("page"),
+            F.date_trunc(period, "captured_at").alias("period"), F.when(F.col("kind") == "revisit", F.col("headers")).alias("headers"),
+            F.when(is_full, response).alias("full"),
         ),
         "captures",
     )
-    is_full = (F.col("kind") == "response") & (F.col("status") == 200) & F.col("captured_at").isNotNull()
-    pointer = F.when(is_full, F.struct("captured_at", "record_id"))
-    known = records.filter("page is not null").select("page", "period", "captured_at", "kind", "record_id", pointer.alias("full"))
-    last = known.groupBy("page", "period").agg(F.max("full").alias("full"))
+    moment = F.when(F.col("full").isNotNull(), F.struct("captured_at", "record_id"))
+    last = records.groupBy("page", "period").agg(F.max_by("full", moment).alias("full"))
     before = Window.partitionBy("page").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = last.select("page", "period", F.max("full").over(before).alias("inherited"))
+    inherited = last.select("page", "period", F.last("full", ignorenulls=True).over(before).alias("inherited"))
     # Revisits sort before responses of the same instant, which are not earlier.
     so_far = Window.partitionBy("page", "period").orderBy("captured_at", F.desc("kind"), "record_id").rowsBetween(Window.unboundedPreceding, -1)
-    latest = (
-        known.withColumn("recent", F.max("full").over(so_far))
+    joined = (
+        records.withColumn("recent", F.last("full", ignorenulls=True).over(so_far))
         .filter("kind = 'revisit'")
         .join(inherited, ["page", "period"], "left")
-        .select("record_id", F.coalesce("recent", "inherited")["record_id"].alias("response_id"))
-        .distinct()
+        .select("record_id", "url", "captured_at", "headers", F.coalesce("recent", "inherited").alias("response"))
+        .select("record_id", "url", "captured_at", "headers", "response.*")
     )
-    responses = records.filter(is_full).select(
-        F.col("record_id").alias("response_id"), F.col("captured_at").alias("response_at"), F.col("headers").alias("stored"), F.col("payload_digest").alias("digest")
-    ).dropDuplicates(["response_id"])
-    joined = records.filter("kind = 'revisit'").drop("payload_digest").join(latest, "record_id", "left").join(responses, "response_id", "left")
 
     tag = lambda column: F.regexp_replace(F.col(column)["etag"], "^W/", "")
     date = lambda column: F.col(column)["last-modified"]
