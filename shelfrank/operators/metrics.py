@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfrank.functions.frames import with_row
+
 
 def ground_truth(split_rows: DataFrame) -> DataFrame:
     """Distinct (customer_idx, article_id) bought in a window; null customers left out."""
@@ -37,17 +39,35 @@ def per_user_metrics(predictions: DataFrame, truth: DataFrame, ks: Sequence[int]
     prediction row.  hits counts distinct relevant articles among ranks <= K;
     dcg sums 1/log2(rank+1) over relevant rows with rank <= K.
     """
-    ks = sorted(set(int(k) for k in ks))
-    max_k = ks[-1]
-    spark = predictions.sparkSession
-    relevant = truth.groupBy("customer_idx").agg(F.count(F.lit(1)).alias("n_relevant"))
-    users = relevant.join(predictions.select("customer_idx").distinct(), "customer_idx", "left_semi")
-
+    users = _relevant(truth).join(predictions.select("customer_idx").distinct(), "customer_idx", "left_semi")
     matched = (
-        predictions.filter(F.col("rank") <= max_k)
+        predictions.filter(F.col("rank") <= max(ks))
         .select("customer_idx", "rank", "article_id")
         .join(truth, ["customer_idx", "article_id"])
     )
+    return _metrics_of_matches(users, matched, ks)
+
+
+def shared_list_metrics(listed: DataFrame, truth: DataFrame, ks: Sequence[int]) -> DataFrame:
+    """``per_user_metrics`` where every customer gets the same list (rank, article_id).
+
+    The list's first max(ks) rows are broadcast to the ground truth, so no
+    list is written per customer.  An empty list predicts for nobody.
+    """
+    top = listed.filter(F.col("rank") <= max(ks)).select("rank", "article_id")
+    users = with_row(_relevant(truth), listed.select(F.lit(1).alias("_listed")).limit(1)).drop("_listed")
+    return _metrics_of_matches(users, truth.join(F.broadcast(top), "article_id"), ks)
+
+
+def _relevant(truth: DataFrame) -> DataFrame:
+    return truth.groupBy("customer_idx").agg(F.count(F.lit(1)).alias("n_relevant"))
+
+
+def _metrics_of_matches(users: DataFrame, matched: DataFrame, ks: Sequence[int]) -> DataFrame:
+    """Metrics of ``users`` from the list rows (customer_idx, rank, article_id) that hit."""
+    ks = sorted(set(int(k) for k in ks))
+    max_k = ks[-1]
+    spark = users.sparkSession
     per_item = matched.groupBy("customer_idx", "article_id").agg(
         F.min("rank").alias("_first"),
         *[F.sum(F.when(F.col("rank") <= k, _gain(F.col("rank")))).alias(f"_dcg{k}") for k in ks],
@@ -121,7 +141,10 @@ def evaluate_by_segment(
     predictions: DataFrame, truth: DataFrame, cold_users: DataFrame, k: int = 10
 ) -> DataFrame:
     """(segment, k, recall, ndcg, n_users) for 'cold' and 'warm', always both."""
-    per_user = per_user_metrics(predictions, truth, [k])
+    return summarize_segments(per_user_metrics(predictions, truth, [k]), cold_users, k)
+
+
+def summarize_segments(per_user: DataFrame, cold_users: DataFrame, k: int) -> DataFrame:
     cold = cold_users.select("customer_idx").distinct().withColumn("_cold", F.lit(True))
     tagged = per_user.join(cold, "customer_idx", "left").withColumn(
         "segment", F.when(F.col("_cold"), "cold").otherwise("warm")

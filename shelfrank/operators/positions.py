@@ -101,6 +101,24 @@ def first_n_by(df: DataFrame, order_by: Sequence[str | Column], n: int, position
     return running_position(df, order_by, start_col=position_col).filter(F.col(position_col) < n)
 
 
+def _placed_values(df: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
+    """Distinct non-null values per group with their count ``_cnt``, the number
+    of smaller ones in the group ``_before`` and the group's size ``n``.
+
+    Values are first counted per distinct value, then positioned globally by
+    (group, value); a group's start is the smallest start inside it.
+    """
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    positioned = running_position(counts, [*keys, value], weight="_cnt")
+    group_stats = positioned.groupBy(*keys).agg(F.min("_start").alias("_gstart"), F.sum("_cnt").alias("n"))
+    return positioned.join(group_stats, list(keys)).withColumn("_before", F.col("_start") - F.col("_gstart"))
+
+
+def _holds(place: Column) -> Column:
+    """Whether the value stands at this 0-based place of its sorted group."""
+    return (F.col("_before") <= place) & (place < F.col("_before") + F.col("_cnt"))
+
+
 def nearest_rank_quantiles(
     df: DataFrame,
     value: str,
@@ -111,25 +129,21 @@ def nearest_rank_quantiles(
     round(q * (n - 1)), halves rounded up.  Nulls are skipped.
 
     Returns ``group_by`` columns, ``q``, ``value`` (as double) and ``n``.
-    Values are first counted per distinct value, then positioned globally by
-    (group, value); a group's start is the smallest start inside it.
     """
-    group_by = list(group_by)
-    keys = group_by or ["_all"]
     source = df if group_by else df.withColumn("_all", F.lit(0))
-    counts = (
-        source.filter(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("_cnt"))
-    )
-    positioned = running_position(counts, [*keys, value], weight="_cnt")
-    group_stats = positioned.groupBy(*keys).agg(F.min("_start").alias("_gstart"), F.sum("_cnt").alias("n"))
-    positioned = positioned.join(group_stats, keys)
-    q_array = F.array(*[F.lit(float(q)) for q in qs])
-    targets = positioned.withColumn("q", F.explode(q_array)).withColumn(
-        "_pos", F.floor(F.col("q") * (F.col("n") - 1) + F.lit(0.5))
-    )
-    rel = F.col("_start") - F.col("_gstart")
-    return targets.filter((rel <= F.col("_pos")) & (F.col("_pos") < rel + F.col("_cnt"))).select(
+    placed = _placed_values(source, value, list(group_by) or ["_all"])
+    targets = placed.withColumn("q", F.explode(F.array(*[F.lit(float(q)) for q in qs])))
+    return targets.filter(_holds(F.floor(F.col("q") * (F.col("n") - 1) + F.lit(0.5)))).select(
         *group_by, "q", F.col(value).cast("double").alias("value"), F.col("n").cast("long").alias("n")
     )
+
+
+def exact_medians(df: DataFrame, value: str, group_by: Sequence[str]) -> DataFrame:
+    """``group_by`` columns and ``median``: the middle value, or the mean of the two middle ones.
+
+    Unlike the built-in median, no task holds all values of a group.  Nulls
+    are skipped; a group without a value has no row.
+    """
+    placed = _placed_values(df, value, group_by)
+    middle = _holds(F.floor((F.col("n") - 1) / 2)).cast("int") + _holds(F.floor(F.col("n") / 2)).cast("int")
+    return placed.filter(middle > 0).groupBy(*group_by).agg((F.sum(F.col(value) * middle) / 2).alias("median"))

@@ -8,9 +8,12 @@ ranker are fitted once however many reports use them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfrank.functions.frames import with_row
 from shelfrank.operators import metrics, popularity, ranker
 from shelfrank.operators.ranker import rank_by_score, score_rows
 from shelfrank.plans.jobs import pipeline
@@ -20,8 +23,15 @@ from shelfrank.plans.sql_statements import with_base
 SPLITS = ("valid", "test")
 
 
-def _popularity_predictions(p: Pipeline, split: str) -> DataFrame:
-    return popularity.same_list_for_users(p.truth(split), p.popularity())
+def _popularity_metrics(p: Pipeline, split: str, ks: Sequence[int]) -> DataFrame:
+    return metrics.shared_list_metrics(p.popularity(), p.truth(split), ks)
+
+
+def metrics_with_fallback(candidates: DataFrame, listed: DataFrame, truth: DataFrame, ks: Sequence[int]) -> DataFrame:
+    """Metrics per customer of the model's list, or of the popularity list for customers without one."""
+    unknown = truth.join(candidates.select("customer_idx").distinct(), "customer_idx", "left_anti")
+    own = metrics.per_user_metrics(candidates, truth, ks).withColumn("source", F.lit("als"))
+    return own.unionByName(metrics.shared_list_metrics(listed, unknown, ks).withColumn("source", F.lit("popularity")))
 
 
 def predictions_with_fallback_for(p: Pipeline, split: str, candidates: DataFrame | None = None) -> DataFrame:
@@ -44,7 +54,8 @@ def predictions_with_fallback(spark: SparkSession, data_dir: str, split: str = "
 def evaluate_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean Recall@K and NDCG@K (K = 10, 100) of the popularity list on valid."""
     p = pipeline(spark, data_dir)
-    return metrics.evaluate(_popularity_predictions(p, "valid"), p.truth("valid"), p.params.k_values)
+    ks = p.params.k_values
+    return metrics.summarize(_popularity_metrics(p, "valid", ks), ks).orderBy("k")
 
 
 _GT = "gt AS (SELECT DISTINCT customer_idx, article_id FROM {split} WHERE customer_idx IS NOT NULL)"
@@ -87,7 +98,7 @@ def popularity_eval_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Popularity list Recall@K and NDCG@K on valid and test, K = 10, 100."""
     p = pipeline(spark, data_dir)
     parts = [
-        metrics.evaluate(_popularity_predictions(p, s), p.truth(s), p.params.k_values).select(
+        metrics.summarize(_popularity_metrics(p, s, p.params.k_values), p.params.k_values).select(
             F.lit(s).alias("split"), "k", "recall", "ndcg", "n_users"
         )
         for s in SPLITS
@@ -107,15 +118,14 @@ POPULARITY_EVAL_JOB_SQL = with_base(
 def als_eval_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model lists with popularity fallback, Recall@K and NDCG@K on valid and test."""
     p = pipeline(spark, data_dir)
+    ks = p.params.k_values
     parts = []
     for s in SPLITS:
-        preds = predictions_with_fallback_for(p, s)
-        n_fallback = preds.filter(F.col("source") == "popularity").agg(
-            F.count_distinct("customer_idx").alias("n_fallback")
-        )
-        res = metrics.evaluate(preds, p.truth(s), p.params.k_values).withColumn("_one", F.lit(1))
+        per_user = metrics_with_fallback(p.candidates(), p.popularity(), p.truth(s), ks)
+        fallback = (F.col("source") == "popularity") & (F.col("k") == max(ks))
+        n_fallback = per_user.agg(F.count_if(fallback).alias("n_fallback"))
         parts.append(
-            res.join(n_fallback.withColumn("_one", F.lit(1)), "_one").select(
+            with_row(metrics.summarize(per_user, ks), n_fallback).select(
                 F.lit(s).alias("split"), "k", "recall", "ndcg", "n_users", "n_fallback"
             )
         )
@@ -146,7 +156,7 @@ FROM (SELECT DISTINCT customer_idx FROM valid WHERE customer_idx IS NOT NULL
 def evaluate_by_segment(spark: SparkSession, data_dir: str, split: str = "valid", k: int = 10) -> DataFrame:
     """Popularity Recall@K and NDCG@K for cold and warm customers of a split."""
     p = pipeline(spark, data_dir)
-    return metrics.evaluate_by_segment(_popularity_predictions(p, split), p.truth(split), p.cold_customers(split), k)
+    return metrics.summarize_segments(_popularity_metrics(p, split, [k]), p.cold_customers(split), k)
 
 
 EVALUATE_BY_SEGMENT_SQL = with_base(
@@ -170,16 +180,13 @@ FROM seg LEFT JOIN tagged t USING (segment) GROUP BY seg.segment)"""
 def segmented_eval_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recall@10 / NDCG@10 of cold and warm customers for popularity, model and ranker."""
     p = pipeline(spark, data_dir)
-    runs = [
-        ("popularity", "valid", _popularity_predictions(p, "valid")),
-        ("als", "valid", predictions_with_fallback_for(p, "valid")),
-        ("ranker", "valid", p.ranker_predictions("valid")),
-        ("popularity", "test", _popularity_predictions(p, "test")),
-        ("als", "test", predictions_with_fallback_for(p, "test")),
-    ]
+    runs = [("ranker", "valid", metrics.per_user_metrics(p.ranker_predictions("valid"), p.truth("valid"), [10]))]
+    for split in SPLITS:
+        runs.append(("popularity", split, _popularity_metrics(p, split, [10])))
+        runs.append(("als", split, metrics_with_fallback(p.candidates(), p.popularity(), p.truth(split), [10])))
     out = None
-    for model, split, preds in runs:
-        part = metrics.evaluate_by_segment(preds, p.truth(split), p.cold_customers(split), 10).select(
+    for model, split, per_user in runs:
+        part = metrics.summarize_segments(per_user, p.cold_customers(split), 10).select(
             F.lit(model).alias("model"), F.lit(split).alias("split"), "segment", "recall", "ndcg", "n_users"
         )
         out = part if out is None else out.unionByName(part)
@@ -257,15 +264,10 @@ def ranker_learning_rate_sweep(
     )
 
 
-def _predictions(spark: SparkSession, data_dir: str) -> tuple[Pipeline, DataFrame, DataFrame]:
-    p = pipeline(spark, data_dir)
-    return p, _popularity_predictions(p, "valid"), p.truth("valid")
-
-
 def recall_per_user(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Recall@K of each valid customer's popularity list."""
-    _, preds, truth = _predictions(spark, data_dir)
-    return metrics.per_user_metrics(preds, truth, [k]).select("customer_idx", "hits", "n_relevant", "recall")
+    per_user = _popularity_metrics(pipeline(spark, data_dir), "valid", [k])
+    return per_user.select("customer_idx", "hits", "n_relevant", "recall")
 
 
 RECALL_PER_USER_SQL = with_base(
@@ -279,8 +281,8 @@ RECALL_PER_USER_SQL = with_base(
 
 def ndcg_per_user(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """NDCG@K (binary gain) of each valid customer's popularity list."""
-    _, preds, truth = _predictions(spark, data_dir)
-    return metrics.per_user_metrics(preds, truth, [k]).select("customer_idx", "dcg", "idcg", "ndcg")
+    per_user = _popularity_metrics(pipeline(spark, data_dir), "valid", [k])
+    return per_user.select("customer_idx", "dcg", "idcg", "ndcg")
 
 
 NDCG_PER_USER_SQL = with_base(
