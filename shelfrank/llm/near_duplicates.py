@@ -1,12 +1,12 @@
 """Groups of near-duplicate texts, found with ProbMinHash signatures.
 
-A text is a weighted set: its runs of five words, each weighing as often as
-it occurs.  Every run sends "arrivals" at exponential times, faster the more
-it weighs, and each arrival lands in a random register; a register belongs to
-the run that reaches it first.  A run stops as soon as its clock passes the
-latest register, so long texts cost little more than one arrival per run.
-Two texts agree in a register with the probability Jaccard similarity of
-their weighted sets.
+A text is the set of its runs of five words.  Every run sends "arrivals" at
+exponential times, and each arrival lands in a random register; a register
+belongs to the run that reaches it first.  A run stops as soon as its clock
+passes the latest register, so long texts cost little more than one arrival
+per run.  Two texts agree in a register with the probability Jaccard
+similarity of their sets.  All runs weigh the same, however often they occur:
+then that is the share of runs in common, by which texts are also compared.
 
 Steps: copies of one text are folded into one representative; signatures are
 cut into bands, and texts that share a band meet; each meeting text is
@@ -88,7 +88,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
             words = word_hashes(*text_bytes(part.column("text")))
-            signature = prob_min_hash(*shingles(words), len(part), BANDS * BAND_REGISTERS)
+            text, element, _ = shingles(words)
+            signature = prob_min_hash(text, element, np.ones(len(text)), len(part), BANDS * BAND_REGISTERS)
             bands = np.zeros((len(part), BANDS), np.uint64)
             for k in range(BAND_REGISTERS):
                 bands = mix(bands + signature[:, k::BAND_REGISTERS] * numbered(k))

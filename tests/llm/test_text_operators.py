@@ -46,6 +46,16 @@ def test_near_duplicate_groups_match_all_pairs(spark):
     assert miss_probability(0.8) < 1e-5
 
 
+def test_a_line_repeated_often_does_not_part_near_duplicates(spark):
+    rng = random.Random(8)
+    rows = []
+    for k in range(20):
+        words, line = prose(rng, 300), prose(rng, 12)
+        rows += [(2 * k, " ".join(words + line)), (2 * k + 1, " ".join(words + line * 100))]
+    groups = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.group_id for r in groups} == {k: k // 2 * 2 for k in range(40)}
+
+
 def test_line_runs_match_a_search_for_every_run(spark):
     rng = random.Random(2)
     lines = [" ".join(prose(rng, n)) for n in (3, 8, 15, 20, 30, 60)]
