@@ -11,6 +11,7 @@ from shelfrank.llm.decontamination import contaminated
 from shelfrank.llm.importance import importance_sample, kth_largest
 from shelfrank.llm.licences import find_licences
 from shelfrank.llm.line_runs import drop_repeated_runs
+from shelfrank.llm import near_duplicates
 from shelfrank.llm.near_duplicates import miss_probability, near_duplicate_groups
 from shelfrank.llm.quality_rules import rate_documents, text_measures
 
@@ -46,6 +47,32 @@ def test_near_duplicate_groups_match_all_pairs(spark):
     assert miss_probability(0.8) < 1e-5
 
 
+@pytest.mark.parametrize("block_texts", [near_duplicates.BLOCK_TEXTS, 50])
+def test_similar_pages_meet_within_a_large_template_family(spark, monkeypatch, block_texts):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block_texts)
+    rng = random.Random(7)
+    template = prose(rng, 320)
+    texts = []
+    for _ in range(250):
+        own = prose(rng, 40)
+        texts.append(" ".join(template + own))
+        if len(texts) % 5 == 0:
+            texts.append(" ".join(template + own[:25] + prose(rng, 15)))
+    sets = [shingle_set(text) for text in texts]
+    label, links = list(range(len(texts))), [0] * len(texts)
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        common = len(sets[a] & sets[b])
+        if common >= 0.8 * (len(sets[a]) + len(sets[b]) - common):
+            links[a] += 1
+            links[b] += 1
+            low, high = sorted((label[a], label[b]))
+            label = [low if g == high else g for g in label]
+    assert 20 < sum(links) < len(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.group_id, r.n_links) for r in near_duplicate_groups(docs).collect()}
+    assert found == dict(enumerate(zip(label, links, strict=True)))
+
+
 def test_a_line_repeated_often_does_not_part_near_duplicates(spark):
     rng = random.Random(8)
     rows = []
