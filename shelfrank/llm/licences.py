@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -41,6 +42,15 @@ class Classifier(NamedTuple):
     temperature: float
 
 
+class Wording(NamedTuple):
+    """A known notice: its words without numbers, its pairs of neighbours, its length in words."""
+
+    family: str
+    words: frozenset[str]
+    pairs: frozenset[tuple[str, str]]
+    length: int
+
+
 def words_of(text: str) -> list[str]:
     return WORD.findall(text.lower())
 
@@ -106,16 +116,64 @@ def classify(words: Sequence[str], model: Classifier) -> tuple[str, float]:
     return model.families[int(p.argmax())], float(p.max())
 
 
+def _bounds(words: Sequence[str], notice: Wording, begin: int, end: int) -> tuple[int, int]:
+    """Where in ``words[begin:end]`` the notice stands: the ends go as long as no word of it is lost or they don't read like it."""
+    left = Counter(w for w in words[begin:end] if w in notice.words)
+    while end > begin and left[words[end - 1]] != 1:
+        left[words[end - 1]] -= 1
+        end -= 1
+    while begin < end and left[words[begin]] != 1:
+        left[words[begin]] -= 1
+        begin += 1
+    while end - begin > 1 and (words[begin], words[begin + 1]) not in notice.pairs:
+        begin += 1
+    while end - begin > 1 and (words[end - 2], words[end - 1]) not in notice.pairs:
+        end -= 1
+    return begin, end
+
+
+def wrapped_notices(lines: Sequence[Sequence[str]], model: Classifier) -> list[tuple[int, int, str, float, float]]:
+    """(first line, last line, family, probability, share) of notices of which no single line holds enough."""
+    words = [w for line in lines for w in line]
+    number = [k for k, line in enumerate(lines) for _ in line]
+    spans: dict[tuple[int, int, str], tuple[float, float]] = {}
+    for at in range(0, max(len(words) - PASSAGE // 2, 1), PASSAGE // 2):
+        passage = words[at : at + PASSAGE]
+        if not passage or number[at] == number[at + len(passage) - 1] or MARKERS.isdisjoint(passage):
+            continue
+        own = set(passage)
+        for notice in WORDINGS:
+            if len(notice.words & own) < LEAST_SHARED * len(notice.words):
+                continue
+            begin, end = _bounds(words, notice, max(at - PASSAGE // 2, 0), min(at + PASSAGE * 3 // 2, len(words)))
+            shared = len(notice.words.intersection(words[begin:end])) / len(notice.words)
+            if shared < LEAST_SHARED or end - begin > 2 * notice.length or (begin, end, notice.family) in spans:
+                continue
+            by_line = [notice.words.intersection(lines[k]) for k in range(number[begin], number[end - 1] + 1)]
+            if max(map(len, by_line)) < LEAST_SHARED * len(notice.words):
+                family, probability = classify(words[begin:end], model)
+                if family == notice.family and probability >= LEAST_PROBABILITY:
+                    spans[begin, end, family] = (probability, shared)
+    found, read = [], dict.fromkeys(NOTICES, 0)
+    for (begin, end, family), scores in sorted(spans.items()):
+        if begin >= read[family]:
+            read[family] = end
+            found.append((number[begin], number[end - 1], family, *scores))
+    return found
+
+
 def notices_in(text: str, model: Classifier) -> list[tuple[int, str, float, float]]:
     """(line number, family, probability, share of a notice's words) of every notice.
 
     Lines are read in passages of PASSAGE words that overlap by half, so a
     notice inside a long paragraph is seen too; per line and family the most
-    probable passage counts.
+    probable passage counts.  Then the whole text is read in such passages
+    for notices wrapped over several lines; these count where they begin, and
+    lines inside them don't count again.
     """
     found: dict[tuple[int, str], tuple[float, float]] = {}
-    for number, line in enumerate(text.split("\n")):
-        words = words_of(line)
+    lines = [words_of(line) for line in text.split("\n")]
+    for number, words in enumerate(lines):
         for at in range(0, max(len(words) - PASSAGE // 2, 1), PASSAGE // 2):
             passage = words[at : at + PASSAGE]
             if any(word in MARKERS for word in passage):
@@ -124,7 +182,10 @@ def notices_in(text: str, model: Classifier) -> list[tuple[int, str, float, floa
                     shared = shared_words(passage, family)
                     if shared >= LEAST_SHARED:
                         found[number, family] = max(found.get((number, family), (0.0, 0.0)), (probability, shared))
-    return [(number, family, *scores) for (number, family), scores in found.items()]
+    for first, last, family, *scores in wrapped_notices(lines, model):
+        inside = [found.pop((k, family)) for k in range(first, last + 1) if (k, family) in found]
+        found[first, family] = max([tuple(scores), *inside])
+    return [(number, family, *scores) for (number, family), scores in sorted(found.items())]
 
 
 def _markers() -> frozenset[str]:
@@ -142,6 +203,11 @@ def _markers() -> frozenset[str]:
 
 
 MARKERS = _markers()
+WORDINGS = tuple(
+    Wording(family, frozenset(w for w in words if not w.isdigit()), frozenset(zip(words, words[1:])), len(words))
+    for family, notices in NOTICES.items()
+    for words in map(words_of, notices)
+)
 
 
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", background_texts: int = BACKGROUND_TEXTS) -> DataFrame:

@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -168,3 +169,22 @@ def test_licences_inside_long_paragraphs(spark):
     )
     assert {(r.doc_id, r.line_no, r.family) for r in find_licences(docs).collect()} == {(1, 1, "MIT"), (2, 0, "GPL")}
     assert find_licences(docs).filter(F.col("probability") < 0.5).count() == 0
+
+
+def test_licences_wrapped_over_commented_lines(spark):
+    gpl = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License
+    as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."""
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+    files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify"""
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+    conditions are met: 1. Redistributions of source code must retain the above copyright notice"""
+    code = "\n".join(" ".join(prose(random.Random(9), 8)) for _ in range(30))
+    docs, expected = [], set()
+    for k, (family, notice) in enumerate((("GPL", gpl), ("MIT", mit), ("BSD", bsd))):
+        for width in (40, 70, 80):
+            for mark in ("# ", " * ", "// "):
+                header = textwrap.fill(" ".join(notice.split()), width, initial_indent=mark, subsequent_indent=mark)
+                expected.add((len(docs), 3 + k, family))
+                docs.append((len(docs), "\n".join([*[f"{mark}the tool of the house"] * (2 + k), mark, header, code])))
+    found = find_licences(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.line_no, r.family) for r in found) == sorted(expected)
