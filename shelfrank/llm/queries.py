@@ -6,6 +6,8 @@ operators' production settings.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from shelfrank.llm.main_text import extract_main_text
 from shelfrank.llm.mixing import mix_sources
 from shelfrank.llm.near_duplicates import near_duplicate_groups
 from shelfrank.llm.quality_rules import rate_documents
+from shelfrank.llm.token_alignment import token_groups, with_link_counts
 from shelfrank.llm.words import count_words
 
 
@@ -82,3 +85,16 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence notice in the documents with its family."""
     return find_licences(_table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers match in each document.
+
+    The tokenizer files lie in ``tokenizer_dir``, by default the folder that
+    the environment variable TOKENIZER_DIR names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    files = f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model"
+    groups = token_groups(_table(spark, data_dir, "documents"), *files)
+    digest = F.when(F.col("groups") != "", F.sha2(F.col("groups"), 256)).otherwise("")
+    return with_link_counts(groups.withColumn("groups_sha256", digest).drop("groups"), *files)
