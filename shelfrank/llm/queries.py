@@ -19,6 +19,7 @@ from shelfrank.llm.line_runs import drop_repeated_runs
 from shelfrank.llm.main_text import extract_main_text
 from shelfrank.llm.mixing import mix_sources
 from shelfrank.llm.near_duplicates import near_duplicate_groups
+from shelfrank.llm.phrases import drop_earlier_phrases
 from shelfrank.llm.quality_rules import rate_documents
 from shelfrank.llm.token_alignment import token_groups, with_link_counts
 from shelfrank.llm.words import count_words
@@ -98,3 +99,9 @@ def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     groups = token_groups(_table(spark, data_dir, "documents"), *files)
     digest = F.when(F.col("groups") != "", F.sha2(F.col("groups"), 256)).otherwise("")
     return with_link_counts(groups.withColumn("groups_sha256", digest).drop("groups"), *files)
+
+
+def documents_without_earlier_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of each document once windows of 20 words that occur earlier are deleted."""
+    kept = drop_earlier_phrases(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
