@@ -31,6 +31,7 @@ from shelfrank.llm.tokens import mix, numbered, slices, text_bytes, word_hashes
 
 PHRASE_WORDS = 20
 SHARD_STRETCHES = 10_000
+SLICE_BYTES = 2_000_000
 
 
 def _later(values: np.ndarray, by: int) -> np.ndarray:
@@ -150,7 +151,7 @@ def earlier_phrases(source: DataFrame, width: int) -> DataFrame:
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Windows]]:
         for batch in batches:
             batch = batch.filter(pa.array(may_contain(first_copies.value, batch.column("document").to_numpy().view(np.uint64))))
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 yield part, Windows(part.column("text"), width)
 
     def counted(names: np.ndarray) -> pa.RecordBatch:

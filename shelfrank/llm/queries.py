@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.llm.collocations import mine_collocations
 from shelfrank.llm.decontamination import contaminated
 from shelfrank.llm.host_reputation import judge_urls, url_parts
 from shelfrank.llm.importance import importance_sample
@@ -105,3 +106,8 @@ def documents_without_earlier_phrases(spark: SparkSession, data_dir: str) -> Dat
     """What stays of each document once windows of 20 words that occur earlier are deleted."""
     kept = drop_earlier_phrases(_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 firmest phrases of two to four words in each language."""
+    return mine_collocations(_table(spark, data_dir, "documents"))
