@@ -1,23 +1,23 @@
-"""Learning-to-rank over the candidate lists with gradient-boosted trees.
-
-Spark ML has no group-wise ranking loss, so the re-ranker is a point-wise
-gradient-boosted classifier on the label "bought in the window"; the ranking
-within a customer orders its candidates by the predicted probability.  The
-tree count is chosen by early stopping on a held-out set of customers: rounds
-are added until the held-out loss has not improved for a number of rounds, and
-the model of the best round is kept.
+"""Learning-to-rank over the candidate lists with boosted trees.
+
+The re-ranker learns the order within a customer's list: bought articles
+before the others.  How many trees it keeps is decided by early stopping on a
+held-out set of customers.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from shelfrank.operators.boosting import ORDER, Fit, Tree, best_round, bin_edges, binned, fit_boosted
 
 # The model's features, in vector order.
 RANKER_FEATURES = [
@@ -38,9 +38,6 @@ RANKER_FEATURES = [
 ]
 CATEGORICAL = "user_favorite_product_group"
 MISSING_CATEGORY = "missing"
-# Stand-in for a missing numeric value inside the model input only; trees
-# split it off from every real value.
-MISSING_NUMBER = -1.0e9
 
 
 def ranker_input(features: DataFrame) -> DataFrame:
@@ -54,103 +51,70 @@ def ranker_input(features: DataFrame) -> DataFrame:
     )
 
 
-def _numeric_inputs(df: DataFrame) -> DataFrame:
-    out = df.withColumn(CATEGORICAL, F.coalesce(F.col(CATEGORICAL), F.lit(MISSING_CATEGORY)))
-    for name in RANKER_FEATURES:
-        if name == CATEGORICAL:
-            continue
-        out = out.withColumn(f"_x_{name}", F.coalesce(F.col(name).cast("double"), F.lit(MISSING_NUMBER)))
-    return out
+class RankerModel(NamedTuple):
+    """Trees over binned features; product groups are numbered in the order of ``groups``."""
 
+    edges: list[list[float]]
+    groups: list[str]
+    trees: list[Tree]
+    gains: list[float]
 
-def _assembler_inputs() -> list[str]:
-    return [f"_x_{n}" if n != CATEGORICAL else "_x_group" for n in RANKER_FEATURES]
+    def save(self, spark: SparkSession, path: str) -> None:
+        trees = [[part.tolist() for part in tree] for tree in self.trees]
+        spark.createDataFrame([(json.dumps([self.edges, self.groups, trees, self.gains]),)], "model string").coalesce(1).write.parquet(path)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> RankerModel:
+        edges, groups, trees, gains = json.loads(spark.read.parquet(path).first().model)
+        return cls(edges, groups, [Tree(*map(np.array, tree)) for tree in trees], gains)
 
-def best_round(curve: Sequence[float], patience: int) -> tuple[int, bool]:
-    """The round (from 1) that early stopping keeps, and whether it stopped within the curve.
 
-    Rounds are read in order; the search ends once ``patience`` rounds in a row
-    have not improved on the lowest loss so far.
-    """
-    best = 0
-    for at, loss in enumerate(curve):
-        if loss < curve[best]:
-            best = at
-        elif at - best >= patience:
-            return best + 1, True
-    return best + 1, False
+def _group_name() -> Column:
+    return F.coalesce(F.col(CATEGORICAL), F.lit(MISSING_CATEGORY))
+
 
+def _inputs(groups: list[str]) -> Column:
+    """The features as an array of doubles, null where a value is missing."""
+    number = F.array_position(F.array(*map(F.lit, groups)), _group_name())
+    return F.array(*[(number if name == CATEGORICAL else F.col(name)).cast("double") for name in RANKER_FEATURES])
 
-def fit_ranker(
+
+def fit_rankers(
     train_rows: DataFrame,
     stop_rows: DataFrame,
+    rates: Sequence[float],
     max_rounds: int,
-    learning_rate: float,
     depth: int,
-    seed: int,
-    patience: int = 50,
-) -> tuple[PipelineModel, list[float]]:
-    """Fit indexer + assembler + boosted trees; ``stop_rows`` decide the number of rounds.
-
-    Returns the model of the best round and the held-out log loss after every
-    round tried.  With one seed a longer fit begins with the rounds of a
-    shorter one, so the number of rounds doubles until patience runs out or
-    ``max_rounds`` is reached; the trees after the best round are then cut off.
+    patience: int | None = 50,
+    objective: str = ORDER,
+) -> list[tuple[RankerModel, Fit]]:
+    """Fit one model per learning rate in common passes over the rows; ``stop_rows`` decide the number of rounds.
+
+    Each comes with its whole fit, later rounds included.  There are few
+    product groups; they are numbered by the share of bought articles.
     """
-    # A shuffle lets adaptive execution size the partitions: boosting runs
-    # several jobs per round, and tiny partitions would cost more than they do.
-    prepared = _numeric_inputs(train_rows).withColumn("_label", F.col("label").cast("double")).repartition("customer_idx").persist()
-    indexer = StringIndexer(inputCol=CATEGORICAL, outputCol="_x_group", handleInvalid="keep", stringOrderType="alphabetAsc")
-    assembler = VectorAssembler(inputCols=_assembler_inputs(), outputCol="_features")
-
-    def fit(rounds: int) -> PipelineModel:
-        gbt = GBTClassifier(
-            featuresCol="_features",
-            labelCol="_label",
-            maxIter=rounds,
-            stepSize=learning_rate,
-            maxDepth=depth,
-            seed=seed,
-            maxBins=64,
-            cacheNodeIds=True,
-            checkpointInterval=10,
-        )
-        return Pipeline(stages=[indexer, assembler, gbt]).fit(prepared)
-
-    try:
-        rounds = min(max_rounds, 5 * patience)
-        while True:
-            model = fit(rounds)
-            curve = validation_curve(model, stop_rows)
-            best, stopped = best_round(curve, patience)
-            if stopped or rounds == max_rounds:
-                break
-            rounds = min(max_rounds, 2 * rounds)
-        return first_rounds(model, best), curve
-    finally:
-        prepared.unpersist()
-
-
-def first_rounds(model: PipelineModel, n: int) -> PipelineModel:
-    """The same model with its first ``n`` boosted trees only."""
-    whole = boosted_trees(model)._java_obj
-    jvm = SparkSession.active().sparkContext._jvm
-    cut = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
-        whole.uid(), whole.trees()[:n], whole.treeWeights()[:n], whole.numFeatures(), whole.numClasses()
-    )
-    return PipelineModel([*model.stages[:-1], GBTClassificationModel(whole.copyValues(cut, whole.extractParamMap()))])
+    shares = train_rows.groupBy(_group_name().alias("name")).agg(F.avg("label").alias("share")).orderBy("share", "name").collect()
+    groups = [row.name for row in shares]
+    keyed = [rows.select(F.col("customer_idx").alias("group"), "label", _inputs(groups).alias("x")) for rows in (train_rows, stop_rows)]
+    columns = [F.col("x")[k].alias(name) for k, name in enumerate(RANKER_FEATURES)]
+    edges = bin_edges(keyed[0].select(*columns), RANKER_FEATURES)
+    fits = fit_boosted(*keyed, edges, rates, depth, max_rounds, patience, objective)
+    models = []
+    for fit in fits:
+        best, _ = best_round(fit.losses, patience or max_rounds)
+        models.append((RankerModel(edges, groups, fit.trees[:best], np.sum(fit.gains[:best], axis=0).tolist()), fit))
+    return models
 
 
-def boosted_trees(model: PipelineModel) -> GBTClassificationModel:
-    return model.stages[-1]
+def score_rows(model: RankerModel, rows: DataFrame) -> DataFrame:
+    """Rows with the model's ``score``, higher for articles more likely bought."""
 
+    @F.arrow_udf(T.DoubleType())
+    def score(x: pa.Array) -> pa.Array:
+        bins = binned(x, model.edges)
+        return pa.array(sum((tree.values[tree.leaves(bins)] for tree in model.trees), np.zeros(len(bins))))
 
-def score_rows(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Rows with ``score`` = predicted probability of label 1."""
-    scored = model.transform(_numeric_inputs(rows))
-    keep = rows.columns
-    return scored.select(*keep, vector_to_array("probability").getItem(1).alias("score"))
+    return rows.select("*", score(_inputs(model.groups)).alias("score"))
 
 
 def rank_by_score(scored: DataFrame) -> DataFrame:
@@ -166,29 +130,13 @@ def rank_by_score(scored: DataFrame) -> DataFrame:
     )
 
 
-def feature_importance(model: PipelineModel, spark) -> DataFrame:
-    """(feature, importance, position): one row per model feature, highest first.
-
-    The importances are model metadata (one number per feature), so they are
-    turned into a small frame on the driver.
-    """
-    ordered = sorted(importance_rows(model), key=lambda p: (-p[1], p[0]))
-    rows = [(name, value, i + 1) for i, (name, value) in enumerate(ordered)]
+def feature_importance(model: RankerModel, spark: SparkSession) -> DataFrame:
+    """(feature, importance, position): each feature's share of the gain of all splits, highest first."""
+    rows = [(name, value, k + 1) for k, (name, value) in enumerate(importance_rows(model))]
     return spark.createDataFrame(rows, "feature string, importance double, position int")
 
 
-def importance_rows(model: PipelineModel) -> list[tuple[str, float]]:
-    values = boosted_trees(model).featureImportances.toArray().tolist()
-    return list(zip(RANKER_FEATURES, [float(v) for v in values]))
-
-
-def validation_curve(model: PipelineModel, stop_rows: DataFrame) -> list[float]:
-    """Log loss on ``stop_rows`` after each boosting round of the fitted model."""
-    prepared = model.stages[1].transform(model.stages[0].transform(_numeric_inputs(stop_rows)))
-    prepared = prepared.withColumn("_label", F.col("label").cast("double"))
-    return list(boosted_trees(model).evaluateEachIteration(prepared))
-
-
-def top_features(pairs: Sequence[tuple[str, float]], n: int = 5) -> list[str]:
-    ordered = sorted(pairs, key=lambda p: (-p[1], p[0]))
-    return [name for name, _ in ordered[:n]]
+def importance_rows(model: RankerModel) -> list[tuple[str, float]]:
+    """Features by importance, highest first, ties by name."""
+    total = sum(model.gains) or 1.0
+    return sorted(((name, gain / total) for name, gain in zip(RANKER_FEATURES, model.gains, strict=True)), key=lambda pair: (-pair[1], pair[0]))

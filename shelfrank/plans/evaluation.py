@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.frames import with_row
 from shelfrank.operators import metrics, popularity, ranker
+from shelfrank.operators.boosting import LABEL, ORDER, best_round
 from shelfrank.operators.ranker import rank_by_score, score_rows
 from shelfrank.plans.jobs import pipeline
 from shelfrank.plans.pipeline import Pipeline
@@ -251,19 +252,40 @@ def als_alpha_sweep(spark: SparkSession, data_dir: str, alphas: tuple[int, ...]
 def ranker_learning_rate_sweep(
     spark: SparkSession, data_dir: str, rates: tuple[float, ...] = (0.03, 0.05, 0.1)
 ) -> DataFrame:
-    """Ranker refit per learning rate on one customer sample: best round, its score, top 5 features."""
+    """Ranker fitted for several learning rates on one customer sample: best round, its held-out loss, top 5 features."""
     p = pipeline(spark, data_dir)
     rows = []
-    for lr in rates:
-        model = p.ranker_model(lr)
-        curve = p.ranker_curves[lr]
-        best, _ = ranker.best_round(curve, p.params.ranker_patience)
-        rows.append((float(lr), best, float(curve[best - 1]), ranker.top_features(ranker.importance_rows(model))))
+    for rate, (model, fit) in zip(rates, p.ranker_models(rates), strict=True):
+        best, _ = best_round(fit.losses, p.params.ranker_patience)
+        rows.append((float(rate), best, fit.losses[best - 1], [name for name, _ in ranker.importance_rows(model)[:5]]))
     return spark.createDataFrame(
         rows, "learning_rate double, best_iteration int, best_score double, top_features array<string>"
     )
 
 
+def ranker_objective_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid Recall@K and NDCG@K of the ranker trained on order and of one trained on single rows' labels."""
+    p = pipeline(spark, data_dir)
+    parts = []
+    for objective in (ORDER, LABEL):
+        ranked = rank_by_score(score_rows(p.ranker_model(objective), p.eval_features("valid")))
+        parts.append(metrics.evaluate(ranked, p.truth("valid"), p.params.k_values).select(F.lit(objective).alias("objective"), "k", "recall", "ndcg"))
+    return parts[0].unionByName(parts[1])
+
+
+def ranker_early_stopping_curve(spark: SparkSession, data_dir: str, patience: int = 50) -> DataFrame:
+    """Held-out log loss of the ranker trained on labels after each of all its rounds, and the round that patience keeps."""
+    p = pipeline(spark, data_dir).params
+    sample, held_out = pipeline(spark, data_dir).ranker_sample(), pipeline(spark, data_dir).ranker_stop_rows()
+    (_, fit), = ranker.fit_rankers(sample, held_out, [p.ranker_learning_rate], p.ranker_max_rounds, p.ranker_depth, None, LABEL)
+    chosen, _ = best_round(fit.losses, patience)
+    rows, best = [], 0
+    for at, loss in enumerate(fit.losses):
+        best = at if loss < fit.losses[best] else best
+        rows.append((at + 1, loss, fit.losses[best], at - best, at + 1 == chosen))
+    return spark.createDataFrame(rows, "round int, held_out_loss double, best_loss double, rounds_since_best int, chosen boolean")
+
+
 def recall_per_user(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Recall@K of each valid customer's popularity list."""
     per_user = _popularity_metrics(pipeline(spark, data_dir), "valid", [k])

@@ -616,7 +616,7 @@ def ranker_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     p = pipeline(spark, data_dir)
     predictions = p.ranker_predictions("valid")
-    for name, value in sorted(ranker.importance_rows(p.ranker_model()), key=lambda x: -x[1]):
+    for name, value in ranker.importance_rows(p.ranker_model()):
         log.info("importance %s = %.4f", name, value)
     for row in evaluate(predictions, p.truth("valid"), p.params.k_values).collect():
         log.info("ranker valid k=%d recall=%.4f ndcg=%.4f", row["k"], row["recall"], row["ndcg"])

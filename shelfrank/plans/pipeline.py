@@ -11,14 +11,16 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import threading
+from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators import cleaning, factors, features, popularity, ranker, sampling
 from shelfrank.operators import split as splitting
+from shelfrank.operators.boosting import ORDER, Fit
 from shelfrank.operators.metrics import ground_truth
 from shelfrank.params import DEFAULT, Params
 from shelfrank.sources import tables
@@ -39,8 +41,8 @@ class Pipeline:
             app = spark.sparkContext.applicationId
             work_dir = f"{checkpoint_root(spark)}/shelfrank/{app}/{digest}"
         self.stages = Stages(spark, work_dir)
-        self._models: dict[str, object] = {}
-        self.ranker_curves: dict[float, list[float]] = {}
+        self._models: dict[object, object] = {}
+        self._lock = threading.RLock()
 
     @classmethod
     def for_session(cls, spark: SparkSession, data_dir: str, params: Params = DEFAULT) -> Pipeline:
@@ -141,13 +143,14 @@ class Pipeline:
 
     def als_model(self, alpha: float | None = None) -> factors.FactorModel:
         key = "als_" + self._alpha_key(alpha)
-        if key not in self._models:
-            items, small = self.article_coordinates(), self.article_coordinates_small()
-            fitted = factors.fit_factors(self.train(), self.params, alpha, items, small)
-            path = self.stages.new_path(key)
-            fitted.als.write().save(path)
-            self._models[key] = factors.FactorModel(ALSModel.load(path), items, small)
-        return self._models[key]
+        with self._lock:
+            if key not in self._models:
+                items, small = self.article_coordinates(), self.article_coordinates_small()
+                fitted = factors.fit_factors(self.train(), self.params, alpha, items, small)
+                path = self.stages.new_path(key)
+                fitted.als.write().save(path)
+                self._models[key] = factors.FactorModel(ALSModel.load(path), items, small)
+            return self._models[key]
 
     def candidates(self, alpha: float | None = None) -> DataFrame:
         """Up to K unbought model candidates per train customer, clustered by customer."""
@@ -300,18 +303,21 @@ class Pipeline:
             lambda: sampling.sample_by_user(self.labelled_eval_features("valid"), p.ranker_valid_fraction, p.seed),
         )
 
-    def ranker_model(self, learning_rate: float | None = None) -> PipelineModel:
+    def ranker_models(self, rates: Sequence[float], objective: str = ORDER) -> list[tuple[ranker.RankerModel, Fit]]:
+        """A saved model and its fit per learning rate; those not fitted yet are fitted together."""
         p = self.params
-        lr = p.ranker_learning_rate if learning_rate is None else learning_rate
-        key = f"ranker_lr{lr:g}".replace(".", "_")
-        if key not in self._models:
-            model, self.ranker_curves[lr] = ranker.fit_ranker(
-                self.ranker_sample(), self.ranker_stop_rows(), p.ranker_max_rounds, lr, p.ranker_depth, p.seed, p.ranker_patience
-            )
-            path = self.stages.new_path(key)
-            model.write().save(path)
-            self._models[key] = PipelineModel.load(path)
-        return self._models[key]
+        with self._lock:
+            missing = [rate for rate in dict.fromkeys(rates) if (objective, rate) not in self._models]
+            if missing:
+                found = ranker.fit_rankers(self.ranker_sample(), self.ranker_stop_rows(), missing, p.ranker_max_rounds, p.ranker_depth, p.ranker_patience, objective)
+                for rate, (model, fit) in zip(missing, found, strict=True):
+                    path = self.stages.new_path(f"ranker_{objective}")
+                    model.save(self.spark, path)
+                    self._models[objective, rate] = ranker.RankerModel.load(self.spark, path), fit
+            return [self._models[objective, rate] for rate in rates]
+
+    def ranker_model(self, objective: str = ORDER) -> ranker.RankerModel:
+        return self.ranker_models([self.params.ranker_learning_rate], objective)[0][0]
 
     def ranker_predictions(self, split: str = "valid") -> DataFrame:
         def build() -> DataFrame:

@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from shelfrank.operators import ranker
+from shelfrank.operators import boosting, ranker
 from shelfrank.operators.features import FEATURE_COLUMNS
 
 SCHEMA = (
@@ -37,10 +38,10 @@ def rows(n_users, seed):
     return out
 
 
-def test_ranker_keeps_candidates_and_ranks(spark):
+def test_ranker_keeps_candidates_and_ranks(spark, tmp_path):
     train = spark.createDataFrame(rows(40, 1), SCHEMA).drop("candidate_rank")
     stop = spark.createDataFrame(rows(10, 2), SCHEMA)
-    model, tried = ranker.fit_ranker(train, stop, max_rounds=5, learning_rate=0.1, depth=3, seed=42)
+    [(model, fit)] = ranker.fit_rankers(train, stop, [0.1], max_rounds=5, depth=3)
     evalrows = spark.createDataFrame(rows(12, 3), SCHEMA).drop("label")
     ranked = ranker.rank_by_score(ranker.score_rows(model, evalrows)).collect()
     by_user = {}
@@ -56,16 +57,47 @@ def test_ranker_keeps_candidates_and_ranks(spark):
     assert sorted(r["feature"] for r in importance) == sorted(ranker.RANKER_FEATURES)
     assert [r["position"] for r in importance] == list(range(1, 15))
     assert all(r["importance"] >= 0 for r in importance)
-    curve = ranker.validation_curve(model, stop)
-    assert 1 <= len(curve) <= len(tried) == 5
-    assert curve == pytest.approx(tried[: len(curve)]) and curve[-1] == pytest.approx(min(tried))
+    assert len(fit.losses) == len(fit.trees) == 5
+    assert len(model.trees) == fit.losses.index(min(fit.losses)) + 1
+    model.save(spark, f"{tmp_path}/model")
+    loaded = ranker.RankerModel.load(spark, f"{tmp_path}/model")
+    assert ranker.rank_by_score(ranker.score_rows(loaded, evalrows)).collect() == ranked
+
+
+def test_pairwise_slopes_equal_those_of_all_pairs():
+    rng = np.random.default_rng(2)
+    begins, label, score = np.array([0, 7, 8, 20]), rng.random(25) < 0.4, rng.normal(size=25)
+
+    def loss(score):
+        total = 0.0
+        for rows in np.split(np.arange(25), begins[1:]):
+            pairs = [np.exp(score[b] - score[a]) for a in rows if label[a] for b in rows if not label[b]]
+            total += np.log(np.mean(pairs)) if pairs else 0.0
+        return total
+
+    gradient, _, losses = boosting.slopes(boosting.ORDER, score, label, begins)
+    assert losses.sum() == pytest.approx(loss(score))
+    steps = 1e-6 * np.eye(25)
+    assert gradient == pytest.approx([(loss(score + step) - loss(score - step)) / 2e-6 for step in steps], abs=1e-6)
+
+
+@pytest.mark.parametrize("objective", [boosting.ORDER, boosting.LABEL])
+def test_blocks_and_common_passes_change_nothing(spark, monkeypatch, objective):
+    monkeypatch.setattr(boosting, "SETTLE_ROUNDS", 3)
+    train, stop = spark.createDataFrame(rows(60, 1), SCHEMA), spark.createDataFrame(rows(30, 2), SCHEMA)
+    alone = [ranker.fit_rankers(train, stop, [rate], max_rounds=5, depth=2, objective=objective)[0][1] for rate in (0.1, 0.3)]
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 100)
+    together = [fit for _, fit in ranker.fit_rankers(train, stop, [0.1, 0.3], max_rounds=5, depth=2, objective=objective)]
+    for one, other in zip(alone, together, strict=True):
+        assert one.losses == pytest.approx(other.losses)
+        assert len(one.losses) == 5 and one.losses[-1] < one.losses[0]
 
 
 def test_patience_reads_past_a_dip():
     dips_twice = [0.9, 0.5, 0.6, 0.7, 0.4, 0.45, 0.5, 0.55, 0.1]
-    assert ranker.best_round(dips_twice, 1) == (2, True)
-    assert ranker.best_round(dips_twice, 4) == (9, False)
-    assert ranker.best_round(dips_twice, 3) == (5, True)
+    assert boosting.best_round(dips_twice, 1) == (2, True)
+    assert boosting.best_round(dips_twice, 4) == (9, False)
+    assert boosting.best_round(dips_twice, 3) == (5, True)
 
 
 def test_ranker_input_shapes_columns(spark):
