@@ -11,7 +11,7 @@ merely have the same build.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.llm.staging import written
@@ -65,7 +65,7 @@ def _slots(df: DataFrame, value: str) -> DataFrame:
     return (
         df.select(*[c for c in df.columns if c not in ("template", "plain")], F.posexplode(pairs).alias("place", "word"))
         .filter(F.col("word.template").isin("<name>", "<num>", "<unit>"))
-        .select("*", F.lower("word.plain").alias(value))
+        .select("*", F.lower("word.plain").alias(value), F.col("word.template").alias("kind"))
         .drop("word")
     )
 
@@ -93,8 +93,8 @@ def contaminated(
     """Pairs of documents and benchmark items found in them.
 
     Returns id_col, item_col, coverage (share of the item's windows that the
-    document has) and consistency (share of the item's slot values that stand
-    for one value only; 1 without slots), both at least ``threshold``.  Null
+    document has) and consistency (share of the item's slots whose value
+    stands for one value only; 1 without slots), both at least ``threshold``.  Null
     texts match nothing.  Items under five words, or without a window of at
     least two literal words, could match by chance and are never reported.
     Repeated rows of either side give one pair.  Rows without an id are left
@@ -122,15 +122,17 @@ def contaminated(
         found.select("id", "item", F.explode("shifts").alias("shift"))
         .join(small(item_slots), "item")
         .withColumn("place", F.col("item_place") + F.col("shift"))
-        .join(doc_slots, ["id", "place"])
+        .join(doc_slots, ["id", "place", "kind"])
     )
+    # A slot is judged where most of the item's slots are found with it, not where a few words match by chance.
+    passage = Window.partitionBy("id", "item", "shift")
+    widest = Window.partitionBy("id", "item", "item_place").orderBy(F.desc("n_slots"), "shift")
+    judged = aligned.withColumn("n_slots", F.count(F.lit(1)).over(passage)).withColumn("choice", F.row_number().over(widest)).filter("choice = 1")
     one_to_one = (
-        aligned.groupBy("id", "item", "shift", "item_value")
-        .agg(F.count_distinct("doc_value").alias("n_values"))
-        .groupBy("id", "item", "shift")
-        .agg(F.avg((F.col("n_values") == 1).cast("int")).alias("agree"))
+        judged.groupBy("id", "item", "shift", "item_value")
+        .agg(F.count_distinct("doc_value").alias("n_values"), F.count(F.lit(1)).alias("n"))
         .groupBy("id", "item")
-        .agg(F.max("agree").alias("consistency"))
+        .agg((F.sum(F.when(F.col("n_values") == 1, F.col("n")).otherwise(0)) / F.sum("n")).alias("consistency"))
     )
     return (
         found.drop("shifts")

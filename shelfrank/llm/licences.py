@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfrank.llm.licence_notices import LOOKALIKES, NOTICES
+from shelfrank.llm.licence_notices import FOREIGN, LOOKALIKES, NAMES, NOTICES, UNNAMED
 from shelfrank.llm.tokens import slices
 
 UNKNOWN = "unknown"
@@ -66,8 +66,11 @@ def _softmax(z: np.ndarray) -> np.ndarray:
 
 
 def shared_words(words: Sequence[str], family: str) -> float:
-    """Largest share of a notice's words, numbers aside, that the passage has."""
+    """Largest share of a notice's words, numbers aside, that the passage has; 0 if it names another licence."""
     own = set(words)
+    may_be_unnamed = family in UNNAMED and "spdx" not in own
+    if not own.isdisjoint(FOREIGN.get(family, ())) or (own.isdisjoint(NAMES[family]) and not may_be_unnamed):
+        return 0.0
     notices = [{w for w in words_of(n) if not w.isdigit()} for n in NOTICES[family]]
     return max(len(n & own) / len(n) for n in notices)
 
@@ -80,8 +83,10 @@ def fit_classifier(background: Sequence[str], seed: int = 3) -> Classifier:
     plain = [p for p in passages if all(shared_words(p, family) < LEAST_SHARED for family in NOTICES)] or [["text"]]
     examples: list[tuple[list[str], int]] = [(p, 0) for p in rng.sample(plain, min(len(plain), 20 * EXAMPLES))]
 
+    telling = {word for table in (FOREIGN, NAMES) for words in table.values() for word in words}
+
     def vary(notice: str) -> list[str]:
-        words = [str(rng.randint(1, 5)) if w.isdigit() else w for w in words_of(notice) if rng.random() > 0.08]
+        words = [str(rng.randint(1, 5)) if w.isdigit() else w for w in words_of(notice) if w in telling or rng.random() > 0.08]
         around = rng.choice(plain)
         cut = rng.choice((0, 0, rng.randint(0, len(around))))
         return [*around[:cut][-12:], *words, *around[cut:][: rng.choice((0, 0, 12))]]
@@ -152,7 +157,7 @@ def wrapped_notices(lines: Sequence[Sequence[str]], model: Classifier) -> list[t
             by_line = [notice.words.intersection(lines[k]) for k in range(number[begin], number[end - 1] + 1)]
             if max(map(len, by_line)) < LEAST_SHARED * len(notice.words):
                 family, probability = classify(words[begin:end], model)
-                if family == notice.family and probability >= LEAST_PROBABILITY:
+                if family == notice.family and probability >= LEAST_PROBABILITY and shared_words(words[begin:end], family):
                     spans[begin, end, family] = (probability, shared)
     found, read = [], dict.fromkeys(NOTICES, 0)
     for (begin, end, family), scores in sorted(spans.items()):
@@ -219,7 +224,9 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     notices.  Other columns are not looked at.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    some = source.select("text").filter("text is not null").orderBy(F.xxhash64("text"), "text").limit(background_texts)
+    hashed = source.filter("text is not null").withColumn("hash", F.xxhash64("text"))
+    chosen = hashed.select("hash").distinct().orderBy("hash").limit(background_texts)
+    some = hashed.join(F.broadcast(chosen), "hash").dropDuplicates(["hash"]).orderBy("hash")
     model = fit_classifier([row.text for row in some.collect()])
     id_field = docs.schema[id_col]
     schema = T.StructType([

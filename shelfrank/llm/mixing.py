@@ -82,13 +82,14 @@ def mix_sources(
     miss = F.transform("extra", lambda x: F.abs(x - F.col("part") * F.col("source_size")))
     plan = written(
         chosen.withColumn("miss", miss).select(
-            F.col("source").alias("_source"), "source_size", "target", "whole", "part", (F.array_position("miss", F.array_min("miss")) - 1).cast("int").alias("draw")
+            F.col("source").alias("_source"), "source_size", "target", F.col("whole").alias("_whole"), F.col("part").alias("_part"),
+            (F.array_position("miss", F.array_min("miss")) - 1).cast("int").alias("_draw"),
         ),
         "mix",
     )
-    once_more = (_uniform(id_col, size_col, seed, F.col("draw")) < F.col("part")).cast("int")
+    once_more = (_uniform(id_col, size_col, seed, F.col("_draw")) < F.col("_part")).cast("int")
     return (
         docs.join(small(plan), F.col(source_col).eqNullSafe(F.col("_source")), "left")
-        .withColumn("repeats", (F.col("whole") + once_more).cast("int"))
-        .drop("_source", "whole", "part", "draw")
+        .withColumn("repeats", (F.col("_whole") + once_more).cast("int"))
+        .drop("_source", "_whole", "_part", "_draw")
     )

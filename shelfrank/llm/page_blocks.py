@@ -7,9 +7,12 @@ import re
 from html import unescape
 from typing import NamedTuple
 
-HIDDEN = frozenset("head template noscript svg math iframe object".split())
+HIDDEN = frozenset("head template noscript svg annotation annotation-xml iframe object".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+FORMULA = "math semantics annotation annotation-xml mrow mi mn mo ms mtext mspace mfrac msqrt mroot msub msup msubsup munder mover munderover mtable mtr mtd mstyle mpadded mphantom menclose".split()
+INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split() + FORMULA)
+#: These end a drawing that was left open.
+PROSE = frozenset("p div h1 h2 h3 h4 h5 h6 ul ol dl li table blockquote pre body".split())
 CLOSED_BY_SAME = frozenset("li dt dd td th tr option".split())
 LISTS = frozenset("ul ol dl table select".split())
 
@@ -39,7 +42,8 @@ def text_blocks(html: str) -> list[Block]:
 
     Character references are decoded.  A block tag ends an open paragraph, a
     list item or cell ends the one before it, and an end tag closes whatever
-    was left open inside its element.
+    was left open inside its element.  An element hides its content only if it
+    ends somewhere, so a page that leaves out ``</head>`` keeps its text.
     """
     blocks: list[Block] = []
     tags: list[str] = []
@@ -63,6 +67,8 @@ def text_blocks(html: str) -> list[Block]:
             if tags[k] in within:
                 return
 
+    lower = html.lower()
+    last_end = {tag: lower.rfind(f"</{tag}") for tag in HIDDEN}
     for found in PIECES.finditer(html):
         _, closing, tag, attributes, text = found.groups()
         if text:
@@ -72,6 +78,10 @@ def text_blocks(html: str) -> list[Block]:
                 linked += len(text) if "a" in tags else 0
         elif tag:
             tag = tag.lower()
+            if tag in HIDDEN and not closing and last_end[tag] < found.start():
+                continue
+            if tag in PROSE and "svg" in tags and "foreignobject" not in tags:
+                close_last("svg")
             if tag not in INLINE:
                 if pieces:
                     end_block()

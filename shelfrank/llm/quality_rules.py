@@ -15,6 +15,8 @@ rules and not by the corpus.
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -141,9 +143,10 @@ def rate_documents(docs: DataFrame, text_col: str = "text", least_probability: f
     measured = written(text_measures(docs.drop(*own - {text_col}), text_col), "measures")
     votes = F.array(*[vote(rule) for rule in RULES])
     counts = measured.groupBy(votes.alias("votes")).agg(F.count(F.lit(1)).alias("n")).collect()  # at most 3 ** len(RULES) rows
-    quality = F.lit(0.0)
-    for cast, probability in fit_votes([(tuple(row.votes), row.n) for row in counts]).items():
-        quality = F.when(F.col("_votes") == F.array(*map(F.lit, cast)), probability).otherwise(quality)
+    good = fit_votes([(tuple(row.votes), row.n) for row in counts])
+    by_number = np.array([good.get(cast, 0.0) for cast in itertools.product((-1, 0, 1), repeat=len(RULES))])
+    number = F.aggregate("_votes", F.lit(0), lambda so_far, cast: so_far * 3 + cast + 1)
+    quality = F.get(F.lit(by_number), number)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return (
         measured.withColumn("_votes", votes)

@@ -1,5 +1,7 @@
 """Every corpus operator takes nulls, empty and long texts, repeated rows, clashing columns and empty tables."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ ROWS = [
     (None, "A text without an id.", "a"),
     (6, "A plain sentence stands here, and it has some words.\nA second line follows it.", ""),
 ]
-CLASHING = "id n a b label run kept window place words bucket size band shingles taken weight quality url good html".split()
+CLASHING = "id n a b label run kept window place words bucket size band shingles taken weight quality url good html part whole draw".split()
 
 
 @pytest.fixture(scope="module")
@@ -86,3 +88,20 @@ def test_pipeline_on_odd_rows(spark, documents, labels, tmp_path):
         result = corpus_pipeline.run(spark, folder)
         assert set(docs.columns) <= set(result.columns)
         assert result.filter("text is null or text = ''").count() == 0
+
+
+def test_pipeline_removes_what_is_planted(spark, tmp_path):
+    rng = random.Random(4)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 8))) for _ in range(n))
+    item = "how many " + prose(25)
+    texts = {k: prose(120) for k in range(60)}
+    copies = {100: texts[3], 101: texts[4] + " more", 102: prose(30) + " " + item + " " + prose(30)}
+    rows = [(k, text, "en", "web", len(text)) for k, text in (texts | copies).items()]
+    rows += [rows[0], (None, texts[5], "en", "web", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    once = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path))
+    assert sorted(r.doc_id for r in once.collect()) == [*range(60), 102]
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, once, str(tmp_path))
+    assert sorted(r.doc_id for r in clean.collect()) == list(range(60))

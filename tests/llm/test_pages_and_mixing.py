@@ -90,3 +90,10 @@ def test_revisits_take_the_latest_earlier_response(spark):
 def test_canonical_urls(spark):
     same = ["http://www.X.org:80/a/", "https://x.org/a?utm_source=b", "x.org/a#c"]
     assert {r[0] for r in spark.createDataFrame([(u,) for u in same], "u string").select(canonical_url(F.col("u"))).collect()} == {"x.org/a"}
+
+
+def test_no_page_loses_its_text():
+    assert [b.text for b in text_blocks("<html><head><title>no</title><meta charset=x><body><p>One.<p>Two.")] == ["One.", "Two."]
+    assert [b.text for b in text_blocks("<p>One.</p><svg><path d=x><p>Two.</p><div>Three.</div><svg><text>no</text></svg>")] == ["One.", "Two.", "Three."]
+    assert [b.text for b in text_blocks("<p>As <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p><noscript><p>no</p></noscript>")] == ["As x=2 holds."]
+    assert [b.text for b in text_blocks("<div><iframe src=x><p>One.</div>")] == ["One."]

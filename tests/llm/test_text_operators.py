@@ -12,7 +12,7 @@ from shelfrank.llm.decontamination import contaminated
 from shelfrank.llm.importance import importance_sample, kth_largest
 from shelfrank.llm.licences import find_licences
 from shelfrank.llm.line_runs import drop_repeated_runs
-from shelfrank.llm import near_duplicates
+from shelfrank.llm import near_duplicates, quality_rules
 from shelfrank.llm.near_duplicates import miss_probability, near_duplicate_groups
 from shelfrank.llm.quality_rules import rate_documents, text_measures
 
@@ -188,3 +188,24 @@ def test_licences_wrapped_over_commented_lines(spark):
                 docs.append((len(docs), "\n".join([*[f"{mark}the tool of the house"] * (2 + k), mark, header, code])))
     found = find_licences(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.line_no, r.family) for r in found) == sorted(expected)
+
+
+def test_slots_are_judged_in_the_passage_that_has_most_of_them(spark):
+    item = "Yesterday Anna gave 5 apples to Boris and then Anna took 3 pears back from Boris. Read the text again. Then write down 1 answer."
+    same_build = "Yesterday Clara gave 5 apples to David and then Emil took 3 pears back from Fritz. Read the text again. Then write down 1 answer."
+    renamed = "Yesterday Clara gave 7 apples to David and then Clara took 2 pears back from David. Read the text again. Then write down 1 answer."
+    docs = spark.createDataFrame([(1, same_build), (2, renamed), (3, item)], "doc_id long, text string")
+    found = contaminated(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == {2, 3}
+
+
+def test_every_pattern_of_votes_has_its_probability(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules, "text_measures", lambda docs, _: docs)
+    monkeypatch.setattr(quality_rules, "vote", lambda rule: F.col(f"vote_{rule}"))
+    patterns = list(itertools.product((-1, 0, 1), repeat=len(quality_rules.RULES)))
+    schema = ", ".join(["doc_id long", *(f"vote_{rule} int" for rule in quality_rules.RULES)])
+    rows = spark.createDataFrame([(k, *votes) for k, votes in enumerate(patterns)], schema)
+    monkeypatch.setattr(quality_rules, "written", lambda table, _: table.withColumn("n_words", F.lit(20)).withColumn("n_repeat_words", F.lit(0)))
+    wanted = quality_rules.fit_votes([(votes, 1) for votes in patterns])
+    found = {r.doc_id: r.quality for r in quality_rules.rate_documents(rows).collect()}
+    assert found == pytest.approx({k: wanted[votes] for k, votes in enumerate(patterns)}, abs=1e-6)
