@@ -37,9 +37,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    later = near_duplicate_groups(docs).filter("group_id < doc_id").select("doc_id").distinct()
-    return docs.join(later.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near-duplicates: the one with the smallest id, of repeated rows any."""
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    groups = near_duplicate_groups(rows, id_col="_row").select("_row", "group_id")
+    named = groups.join(rows.select("_row", "doc_id").hint("merge"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = named.groupBy("group_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept.hint("merge"), "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
