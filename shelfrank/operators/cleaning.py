@@ -35,8 +35,13 @@ def clean_purchases(purchases: DataFrame, mapping: DataFrame) -> DataFrame:
     null index; a very active customer makes one join key hot, which the
     adaptive skew-join handling splits.
     """
+    return with_customer_index(purchases.withColumn("t_dat", parse_sale_day(F.col("t_dat"))), mapping)
+
+
+def with_customer_index(purchases: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Purchases of parsed days with the customer's index in place of the id."""
     return purchases.join(mapping, "customer_id", "left").select(
-        parse_sale_day(F.col("t_dat")).alias("t_dat"),
+        "t_dat",
         F.col("customer_idx").cast("long").alias("customer_idx"),
         F.col("article_id").cast("int").alias("article_id"),
         F.col("price").cast("float").alias("price"),

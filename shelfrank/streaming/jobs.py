@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from shelfrank.operators.cleaning import clean_purchases, parse_sale_day
+from shelfrank.operators.cleaning import parse_sale_day, with_customer_index
 from shelfrank.operators.popularity import popularity_list
 from shelfrank.operators.serving import answer_requests
 from shelfrank.params import DEFAULT, Params
@@ -83,22 +83,23 @@ def latest(log: DataFrame, keys: list[str], value: str) -> DataFrame:
 # ---- clean purchase ingestion ------------------------------------------------
 
 def ingest_purchases(spark: SparkSession, source: str, mapping: DataFrame, out_path: str, checkpoint: str) -> DataFrame:
-    """Append arriving raw purchase files to the clean purchase table, exactly once.
+    """Append arriving raw purchase files to a purchase table, exactly once, and return it as the clean one.
 
     The Parquet file sink records committed files per batch in its own log,
     so a restarted run neither loses nor repeats rows; readers of the folder
-    see only committed files.  The id mapping is a static table joined to
-    every micro-batch.
+    see only committed files.  Stored rows keep the customer's id.  The index
+    replaces it when they are read, so that customers who join later, and move
+    others' indexes, change nothing that is stored.
     """
-    clean = clean_purchases(read_purchase_stream(spark, source), mapping)
+    rows = read_purchase_stream(spark, source)
     query = (
-        clean.writeStream.format("parquet")
+        rows.withColumn("t_dat", parse_sale_day(F.col("t_dat"))).writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start(out_path)
     )
     query.awaitTermination()
-    return spark.read.parquet(out_path)
+    return with_customer_index(spark.read.parquet(out_path), mapping)
 
 
 # ---- running daily volume -------------------------------------------------------
@@ -148,7 +149,7 @@ def outlier_view(log: DataFrame, max_transactions: int) -> DataFrame:
 
 # ---- popularity list ----------------------------------------------------------------
 
-PAIR_SCHEMA = "customer_idx bigint, article_id int, n bigint"
+PAIR_SCHEMA = "customer_id string, article_id int, n bigint"
 
 
 def update_popularity(
@@ -160,18 +161,15 @@ def update_popularity(
     the outlier threshold are dropped, buyers counted per article, top N kept,
     exactly as the batch job does on the same rows.
     """
-    clean = clean_purchases(read_purchase_stream(spark, source), mapping)
-    pairs = (
-        clean.filter((F.col("t_dat") <= F.lit(params.train_end)) & F.col("customer_idx").isNotNull())
-        .groupBy("customer_idx", "article_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    rows = read_purchase_stream(spark, source).withColumn("t_dat", parse_sale_day(F.col("t_dat")))
+    pairs = rows.filter(F.col("t_dat") <= F.lit(params.train_end)).groupBy("customer_id", "article_id").agg(F.count(F.lit(1)).alias("n"))
     run_update_log(pairs, log_path, checkpoint)
-    return popularity_view(read_log(spark, log_path, PAIR_SCHEMA), params)
+    return popularity_view(read_log(spark, log_path, PAIR_SCHEMA), mapping, params)
 
 
-def popularity_view(log: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    current = latest(log, ["customer_idx", "article_id"], "n")
+def popularity_view(log: DataFrame, mapping: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """The list from the current counts of the customers now in the register."""
+    current = latest(log, ["customer_id", "article_id"], "n").join(mapping, "customer_id")
     heavy = (
         current.groupBy("customer_idx")
         .agg(F.sum("n").alias("_rows"))

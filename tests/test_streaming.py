@@ -33,7 +33,7 @@ def test_streams_survive_restarts(spark):
     glob = os.path.join(src, "part*", "*.parquet")
     mapping = spark.createDataFrame([(f"c{i}", i) for i in range(1, 6)], "customer_id string, customer_idx bigint")
 
-    def run_all():
+    def run_all(mapping=mapping):
         daily = jobs.update_daily_volume(spark, glob, f"{root}/dv_log", f"{root}/dv_ck")
         ingested = jobs.ingest_purchases(spark, glob, mapping, f"{root}/clean", f"{root}/clean_ck")
         pop = jobs.update_popularity(spark, glob, mapping, f"{root}/pop_log", f"{root}/pop_ck", PARAMS)
@@ -41,7 +41,7 @@ def test_streams_survive_restarts(spark):
         return daily, ingested, pop, out
 
     write_file(spark, src, 0, FILES[0])
-    run_all()
+    run_all(spark.createDataFrame([("c2", 0), ("c4", 1)], mapping.schema))  # the other customers join later and move these two
     for i in (1, 2):
         write_file(spark, src, i, FILES[i])
     run_all()
