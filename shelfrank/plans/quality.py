@@ -309,9 +309,14 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
 
 
 def csv_head(spark: SparkSession, path: str, n: int = 1000) -> DataFrame:
-    """The first n data lines of delimited purchase text, in file order, all columns as text."""
-    text = tables.read_purchases_text(spark, path).withColumn("_line", F.monotonically_increasing_id())
-    return text.orderBy("_line").limit(n).drop("_line")
+    """The first n data lines of delimited purchase text, in file order, all columns as text.
+
+    Files count in the order of their names, lines as they stand in the file.
+    """
+    place = ["_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line")]
+    text = tables.read_purchases_text(spark, path)
+    placed = text.select(*text.columns, F.struct(*place).alias("_place"))
+    return placed.orderBy("_place").limit(n).drop("_place")
 
 
 def inferred_read(spark: SparkSession, path: str) -> DataFrame:
