@@ -8,6 +8,8 @@ lost one drew.  The digest is standard, so any SQL engine can repeat a draw.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,19 +31,21 @@ def positive_pairs(train: DataFrame) -> DataFrame:
     )
 
 
-def negative_samples(positives: DataFrame, candidates: DataFrame, ratio: int, top_k: int, seed: int) -> DataFrame:
+def negative_samples(
+    positives: DataFrame, candidates: DataFrame, ratio: int, top_k: int, seed: int, keep: Sequence[str] = ()
+) -> DataFrame:
     """Per customer with positives: min(pool, max(ratio*n_pos, top_k-n_pos)) unbought candidates.
 
     The pool of a customer is its distinct candidates minus its positives;
     the draw keeps the rows with the smallest seeded hash.  The per-customer
     window only ever holds that customer's candidate list, which the
-    candidate generator bounds.
+    candidate generator bounds.  ``keep`` names candidate columns to carry along.
     """
     pos = positives.select("customer_idx", "article_id")
     n_pos = pos.groupBy("customer_idx").agg(F.count(F.lit(1)).alias("_n_pos"))
     pool = (
-        candidates.select("customer_idx", "article_id")
-        .distinct()
+        candidates.select("customer_idx", "article_id", *keep)
+        .dropDuplicates(["customer_idx", "article_id"])
         .join(pos, ["customer_idx", "article_id"], "left_anti")
         .join(n_pos, "customer_idx")
     )
@@ -50,7 +54,7 @@ def negative_samples(positives: DataFrame, candidates: DataFrame, ratio: int, to
     return (
         pool.withColumn("_draw", F.row_number().over(order))
         .filter(F.col("_draw") <= need)
-        .select("customer_idx", "article_id", F.lit(0).alias("label"))
+        .select("customer_idx", "article_id", F.lit(0).alias("label"), *keep)
     )
 
 
@@ -78,4 +82,4 @@ def sample_by_user(table: DataFrame, fraction: float, seed: int) -> DataFrame:
 def sample_pairs(pairs: DataFrame, n: int, seed: int) -> DataFrame:
     """min(n, rows) rows of distinct ``pairs``, drawn without replacement by seeded hash."""
     hashed = pairs.withColumn("_h", seeded_hash(seed, "customer_idx", "article_id"))
-    return first_n_by(hashed, ["_h", "customer_idx", "article_id"], n).drop("_h", "_position")
+    return hashed.orderBy("_h", "customer_idx", "article_id").limit(n).drop("_h")

@@ -15,12 +15,13 @@ from shelfrank.operators.popularity import list_as_row
 VALID_ID = r"\A[0-9a-f]{64}\z"
 
 
-def candidate_lists(candidates: DataFrame) -> DataFrame:
-    """(customer_idx, _articles): each customer's candidate ids in rank order.
+def requested_lists(requests: DataFrame, mapping: DataFrame, candidates: DataFrame) -> DataFrame:
+    """(customer_id, _articles): candidate ids in rank order, of the known customers among the requests.
 
     A list holds at most the candidate length K per customer.
     """
-    return candidates.groupBy("customer_idx").agg(
+    asking = mapping.join(requests.select("customer_id").distinct(), "customer_id")
+    return candidates.join(asking, "customer_idx").groupBy("customer_id").agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct(F.col("rank"), F.col("article_id")))), lambda x: x["article_id"]
         ).alias("_articles")
@@ -33,8 +34,9 @@ def answer_requests(
     """(request_id, customer_id, k, recommendations, source), one row per distinct request_id.
 
     Ids are matched exactly as sent.  Lists are cut to k and never padded.
-    The popularity list is one broadcast row; the candidate lists join on
-    customer_idx, one row per customer.
+    The popularity list is one broadcast row.  Lists are gathered for the
+    customers who ask only, and join by the id as sent, so unknown customers
+    don't share a key.
     """
     reqs = requests.dropDuplicates(["request_id"]).select(
         "request_id", "customer_id", F.coalesce(F.col("top_k"), F.lit(int(default_k))).cast("int").alias("k")
@@ -43,8 +45,7 @@ def answer_requests(
         "_one", F.transform("_items", lambda x: x["article_id"]).alias("_popular")
     )
     joined = (
-        reqs.join(mapping, "customer_id", "left")
-        .join(candidate_lists(candidates), "customer_idx", "left")
+        reqs.join(requested_lists(reqs, mapping, candidates), "customer_id", "left")
         .withColumn("_one", F.lit(1))
         .join(F.broadcast(fallback), "_one", "left")
     )

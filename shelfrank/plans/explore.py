@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.frames import with_row
@@ -92,8 +92,9 @@ WEEKLY_ACTIVE_SQL = with_base(
 def trailing_windows(spark: SparkSession, data_dir: str, days: tuple[int, ...] = (3, 7, 14, 21, 28)) -> DataFrame:
     """Customers and rows of the last n calendar days, for each n, in one pass."""
     clean = _clean(spark, data_dir)
-    last = clean.agg(F.max("t_dat").alias("_last"))
-    tagged = with_row(clean, last).withColumn("_age", F.datediff("_last", "t_dat"))
+    last = F.lit(clean.agg(F.max("t_dat")).first()[0]).cast("date")
+    recent = clean.filter(F.col("t_dat") > F.date_sub(last, max(days)))
+    tagged = recent.withColumn("_age", F.datediff(last, "t_dat"))
     # Each row belongs to every window whose length exceeds its age.
     exploded = tagged.select(
         "customer_idx",
@@ -226,7 +227,9 @@ def describe_table(table: DataFrame) -> DataFrame:
             F.max(F.when(F.col("q") == 0.75, F.col("value"))).alias("q75"),
         )
     )
-    return stats.join(quart, "column_name", "left").select(
+    # A table without rows still has a line for each column.
+    every = spark.createDataFrame([(name,) for name in numeric], "column_name string")
+    return every.join(stats, "column_name", "left").join(quart, "column_name", "left").na.fill(0, ["count", "null_count"]).select(
         "column_name", "count", "null_count", "mean", "std", "min", "q25", "q50", "q75", "max"
     )
 
@@ -471,30 +474,34 @@ SELECT count(*) FILTER (WHERE coalesce(price_std, 0) = 0) / count(*) AS constant
 def age_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyer age median and nearest-rank quartiles per catalogue index, over purchase rows.
 
-    Ages are counted per (index, age) before any ordering, so an index with
-    most of the rows costs a few hundred counted values, not its rows.
+    Rows are counted per customer and index before the ages are joined, then
+    per index and age, so neither a busy customer nor a large index is a hot key.
     """
     p = pipeline(spark, data_dir)
-    rows = (
+    counted = (
         p.purchases_clean()
-        .select("customer_idx", "article_id")
-        .join(p.customers_clean().select("customer_idx", "age"), "customer_idx")
         .join(p.articles().select("article_id", "index_name"), "article_id")
-        .filter(F.col("age").isNotNull())
-    )
-    med = rows.groupBy("index_name").agg(
-        F.median("age").cast("double").alias("median_age"), F.count(F.lit(1)).alias("n_transactions")
+        .groupBy("customer_idx", "index_name")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(p.customers_clean().filter("age is not null").select("customer_idx", "age"), "customer_idx")
+        .groupBy("index_name", "age")
+        .agg(F.sum("n").alias("n"))
     )
-    quart = (
-        nearest_rank_quantiles(rows, "age", (0.25, 0.75), ["index_name"])
-        .groupBy("index_name")
+    index = Window.partitionBy("index_name")
+    placed = counted.withColumn("total", F.sum("n").over(index)).withColumn("upto", F.sum("n").over(index.orderBy("age")))
+
+    def at(q: float) -> Column:
+        """The age at the nearest place to this share of the ordered rows: the first that reaches it."""
+        return F.min(F.when(F.col("upto") > F.floor(q * (F.col("total") - 1) + 0.5), F.col("age"))).cast("double")
+
+    return (
+        placed.groupBy("index_name")
         .agg(
-            F.max(F.when(F.col("q") == 0.25, F.col("value"))).alias("q25_age"),
-            F.max(F.when(F.col("q") == 0.75, F.col("value"))).alias("q75_age"),
+            F.percentile("age", 0.5, F.col("n")).alias("median_age"),
+            at(0.25).alias("q25_age"),
+            at(0.75).alias("q75_age"),
+            F.sum("n").alias("n_transactions"),
         )
-    )
-    return (
-        med.join(quart, "index_name")
         .select(
             "index_name",
             "median_age",

@@ -250,8 +250,12 @@ def coverage_of(train: DataFrame, ranked: DataFrame) -> DataFrame:
     users = train.agg(F.count_distinct("customer_idx").alias("als_users_loaded"))
     items = ranked.agg(F.count(F.lit(1)).alias("popularity_items_loaded"))
     # Two one-row aggregates side by side.
-    both = users.withColumn("_one", F.lit(1)).join(items.withColumn("_one", F.lit(1)), "_one")
-    return both.select(
+    return coverage_status(users.withColumn("_one", F.lit(1)).join(items.withColumn("_one", F.lit(1)), "_one"))
+
+
+def coverage_status(counts: DataFrame) -> DataFrame:
+    """Both counts after their status: ok if neither is 0, else not_ready."""
+    return counts.select(
         F.when((F.col("als_users_loaded") > 0) & (F.col("popularity_items_loaded") > 0), "ok")
         .otherwise("not_ready")
         .alias("status"),

@@ -24,11 +24,11 @@ from shelfrank.operators.boosting import ORDER, Fit
 from shelfrank.operators.metrics import ground_truth
 from shelfrank.params import DEFAULT, Params
 from shelfrank.sources import tables
-from shelfrank.workspace import Stages, checkpoint_root
+from shelfrank.workspace import Stages, checkpoint_root, modified_at
 
 log = logging.getLogger("shelfrank")
 
-_PIPELINES: dict[tuple[str, str, str], Pipeline] = {}
+_PIPELINES: dict[tuple[object, ...], Pipeline] = {}
 
 
 class Pipeline:
@@ -46,8 +46,12 @@ class Pipeline:
 
     @classmethod
     def for_session(cls, spark: SparkSession, data_dir: str, params: Params = DEFAULT) -> Pipeline:
-        """The shared pipeline of this session for one data folder and setting."""
-        key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), params.key())
+        """The shared pipeline of this session for one data folder and setting.
+
+        When a raw table has been written anew since, a new pipeline takes its place.
+        """
+        written = tuple(modified_at(spark, tables.table_path(data_dir, name)) for name in ("articles", "customers", "purchases", "recommend_requests"))
+        key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), params.key(), written)
         if key not in _PIPELINES:
             _PIPELINES[key] = cls(spark, data_dir, params)
         return _PIPELINES[key]
@@ -85,11 +89,10 @@ class Pipeline:
         self.mapping()
         self.articles_typed()
         self.customers_clean()
-        out = self.purchases_clean()
-        counts = cleaning.unmapped_key_counts(self.typed("purchases"), self.typed("customers"), self.mapping())
-        for row in counts.collect():
-            log.info("%s: %d rows, %d with an unknown customer id", row["table"], row["n_rows"], row["n_unmapped"])
-        return out
+        for name, table in {"purchases": self.purchases_clean(), "customers": self.customers_clean()}.items():
+            n_rows, n_known = table.agg(F.count(F.lit(1)), F.count("customer_idx")).first()
+            log.info("%s: %d rows, %d with an unknown customer id", name, n_rows, n_rows - n_known)
+        return self.purchases_clean()
 
     # ---- split ------------------------------------------------------------
     def split_table(self) -> DataFrame:
@@ -210,40 +213,21 @@ class Pipeline:
         return self.stages.table(
             "negatives",
             lambda: sampling.negative_samples(
-                self.positives(), self.candidates(), p.negative_ratio, p.negative_top_k, p.seed
+                self.positives(), self.candidates(), p.negative_ratio, p.negative_top_k, p.seed, keep=["als_score"]
             ),
         )
 
-    def training_pairs(self) -> DataFrame:
-        def build() -> DataFrame:
-            pairs = self.positives().unionByName(self.negatives())
-            return pairs.repartition("customer_idx").sortWithinPartitions("customer_idx", "article_id")
-
-        return self.stages.table("training_pairs", build)
-
     def training_table(self) -> DataFrame:
         """Labelled feature rows: positives plus sampled negatives, clustered by customer.
 
-        Candidate scores exist only for unbought articles, so a positive's
-        score is looked up from the model; otherwise a null score would give
-        the label away.
+        A sampled negative keeps its score as a candidate.  Bought articles are
+        no candidates, so the model scores them; a null score would give the
+        label away.
         """
 
         def build() -> DataFrame:
-            pairs = self.training_pairs()
-            with_cand = pairs.join(
-                self.candidates().select("customer_idx", "article_id", F.col("als_score").alias("_cand")),
-                ["customer_idx", "article_id"],
-                "left",
-            )
-            scored = factors.score_pairs(self.als_model(), with_cand)
-            pairs = scored.select(
-                "customer_idx",
-                "article_id",
-                "label",
-                F.coalesce(F.col("_cand"), F.col("score")).alias("als_score"),
-            )
-            table = self.pair_features(pairs)
+            bought = factors.score_pairs(self.als_model(), self.positives()).withColumnRenamed("score", "als_score")
+            table = self.pair_features(bought.unionByName(self.negatives()))
             cols = features.pair_feature_columns(["customer_idx", "article_id"], has_label=True)
             return table.select(*cols).repartition("customer_idx").sortWithinPartitions("customer_idx", "article_id")
 

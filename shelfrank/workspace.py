@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -38,6 +39,39 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _hadoop(spark: SparkSession, path: str):
+    """The file system of ``path`` through Spark's own Hadoop client, and ``path`` in its terms."""
+    sc = spark.sparkContext
+    where = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(sc._jsc.hadoopConfiguration()), where
+
+
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """When a table's file or folder last changed, in milliseconds; None if there is none."""
+    files, where = _hadoop(spark, path)
+    return files.getFileStatus(where).getModificationTime() if files.exists(where) else None
+
+
+def claim_name(spark: SparkSession, source: str, target: str) -> bool:
+    """Move the folder ``source`` to ``target`` unless that name is taken.
+
+    Of several writers that want one name exactly one gets it, provided that
+    the file system renames in one step, as HDFS does.
+    """
+    sc = spark.sparkContext
+    files, where = _hadoop(spark, target)
+    files.mkdirs(where.getParent())
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    context = hadoop.FileContext.getFileContext(files.getUri(), sc._jsc.hadoopConfiguration())
+    try:
+        context.rename(hadoop.Path(source), where, sc._gateway.new_array(getattr(hadoop, "Options$Rename"), 0))
+    except Py4JJavaError:
+        if files.exists(where):
+            return False
+        raise
+    return True
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply SQL settings for the jobs run inside the block, then restore them.

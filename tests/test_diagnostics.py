@@ -1,5 +1,6 @@
 """Feature diagnostics and shared-list metrics over generated rows, against pandas or plain Python."""
 
+import math
 import random
 from statistics import mean, median, pstdev
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators import metrics, popularity
 from shelfrank.operators.positions import exact_medians
-from shelfrank.plans import diagnostics, evaluation
+from shelfrank.plans import diagnostics, evaluation, explore
 
 
 @pytest.fixture(scope="module")
@@ -100,3 +101,39 @@ def test_one_list_for_all_scores_like_a_list_each(spark):
     mixed = evaluation.metrics_with_fallback(candidates, listed, truth, [5, 20])
     assert by_key(mixed) == by_key(metrics.per_user_metrics(candidates.unionByName(unknown), truth, [5, 20]))
     assert {r["customer_idx"] % 2 for r in mixed.filter("source = 'als'").collect()} == {0}
+
+
+def test_feature_shift(spark, table, rows):
+    features = [*diagnostics.VARIATION_FEATURES, *diagnostics.FLAG_FEATURES]
+    later = table.filter("customer_idx > 20 or article_id < 4")
+    later_rows = [r for r in rows if r["customer_idx"] > 20 or r["article_id"] < 4]
+
+    def binned(name, values):
+        known = sorted(r[name] for r in rows if r[name] is not None)
+        if name in diagnostics.FLAG_FEATURES:
+            return values
+        ends = {known[math.floor(q / 10 * (len(known) - 1) + 0.5)] for q in range(1, 10)}
+        return [None if v is None else sum(end < v for end in ends) for v in values]
+
+    found = {r.feature: r for r in diagnostics.feature_shift(table, later, features).collect()}
+    for name in features:
+        old, new = (binned(name, [r[name] for r in part]) for part in (rows, later_rows))
+        shares = [(max(old.count(b) / len(old), 0.0001), max(new.count(b) / len(new), 0.0001)) for b in {*old, *new}]
+        assert found[name].shift == pytest.approx(sum((v - t) * math.log(v / t) for t, v in shares), abs=1e-12)
+        assert found[name].train_null_share == pytest.approx(old.count(None) / len(old))
+        assert found[name].valid_null_share == pytest.approx(new.count(None) / len(new))
+    assert [r.feature for r in sorted(found.values(), key=lambda r: r.position)] == sorted(features, key=lambda f: (-found[f].shift, f))
+
+
+def test_feature_shift_of_equal_and_empty_tables(table):
+    features = ["als_score", "is_cold_user"]
+    assert {r.shift for r in diagnostics.feature_shift(table, table, features).collect()} == {0.0}
+    for r in diagnostics.feature_shift(table, table.limit(0), features).collect():
+        assert r.shift > 0 and r.train_null_share is not None and r.valid_null_share is None
+    assert [tuple(r) for r in diagnostics.feature_shift(table.limit(0), table.limit(0), features).collect()] == [("als_score", None, None, 0.0, 1), ("is_cold_user", None, None, 0.0, 2)]
+
+
+def test_description_of_a_table_without_rows(table):
+    found = explore.describe_table(table.select("als_score", "is_cold_user").limit(0)).collect()
+    assert {r.column_name for r in found} == {"als_score", "is_cold_user"}
+    assert all(tuple(r)[1:] == (0, 0, *[None] * 7) for r in found)

@@ -1,11 +1,15 @@
 """State that outlives a session: streams resume and answers follow the published version."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from shelfrank.plans import jobs
 from shelfrank.plans import pipeline as pipeline_module
-from shelfrank.plans.serving import SERVED, ServedTables, batch_recommend, serving_refresh_job
+from shelfrank.plans.jobs import coverage_of
+from shelfrank.plans.serving import SERVED, ServedTables, batch_recommend, compare_answers, served_version_log, serving_refresh_job
 from shelfrank.streaming import queries
 
 
@@ -27,14 +31,44 @@ def test_answers_follow_the_published_version(spark, sf001, tmp_path):
     sources = {r.source for r in batch_recommend(spark, sf001, served).select("source").distinct().collect()}
     assert sources == {"als", "popularity_fallback"}
 
-    # A version without candidates, published by hand: everyone falls back to its popularity list.
+    # A version without candidates: everyone falls back to its popularity list.
     mapping, candidates, popular = first.tables()
     for name, table in zip(SERVED, (mapping, candidates.limit(0), popular)):
         table.write.parquet(f"{served}/empty/{name}")
-    later = spark.read.parquet(first.log_path).select(F.lit("vx").alias("version"), F.lit(f"{served}/empty").alias("path"), (F.col("committed_at") + F.expr("interval 1 day")).alias("committed_at"))
-    later.write.mode("append").parquet(first.log_path)
+    assert first.publish(f"{served}/empty", coverage_of(mapping.limit(0), popular)) == 2
     assert {r.source for r in batch_recommend(spark, sf001, served).select("source").distinct().collect()} == {"popularity_fallback"}
 
     with pytest.raises(AnalysisException):
         serving_refresh_job(spark, str(tmp_path / "no such folder"), served)
     assert first.current() == f"{served}/empty"
+    log = served_version_log(spark, sf001, served).collect()
+    assert [(r.version, r.is_current, r.als_users_loaded > 0) for r in log] == [(2, True, False), (1, False, True)]
+    assert log[0].committed_at >= log[1].committed_at
+
+
+def test_writers_never_share_a_version(spark, tmp_path):
+    served = ServedTables(spark, str(tmp_path / "served"))
+    assert served.log().count() == 0 and served.current() is None
+    coverage = spark.createDataFrame([(3, 2)], "als_users_loaded bigint, popularity_items_loaded bigint")
+    with ThreadPoolExecutor(4) as pool:
+        versions = list(pool.map(lambda k: served.publish(f"tables-{k}", coverage), range(8)))
+    assert sorted(versions) == list(range(1, 9))
+    log = served.log().orderBy("version").collect()
+    assert [r.path for r in log] == [f"tables-{versions.index(v)}" for v in range(1, 9)]
+    assert [r.committed_at for r in log] == sorted(r.committed_at for r in log)
+
+
+def test_answers_before_and_after_a_refit(spark):
+    schema = "request_id bigint, customer_id string, k int, recommendations array<int>, source string"
+    before = spark.createDataFrame([(1, "a", 3, [1, 2, 3], "popularity_fallback"), (2, "b", 2, [4, 5], "als")], schema)
+    after = spark.createDataFrame([(1, "a", 3, [3, 9, 1], "als"), (2, "b", 2, [], "als")], schema)
+    found = {tuple(r[:5]) + (r.n_kept,) for r in compare_answers(before, after).collect()}
+    assert found == {(1, "a", 3, "popularity_fallback", "als", 2), (2, "b", 2, "als", "als", 0)}
+
+
+def test_new_raw_files_are_noticed(spark, sf001, tmp_path):
+    customers = spark.read.parquet(f"{sf001}/customers.parquet")
+    customers.limit(10).write.parquet(f"{tmp_path}/customers.parquet")
+    assert jobs.customer_id_mapping(spark, str(tmp_path)).count() == 10
+    customers.limit(25).write.mode("overwrite").parquet(f"{tmp_path}/customers.parquet")
+    assert jobs.customer_id_mapping(spark, str(tmp_path)).count() == 25
