@@ -34,6 +34,23 @@ def popularity_list(train: DataFrame, top_n: int) -> DataFrame:
     )
 
 
+def lists_by_age(train: DataFrame, customers: DataFrame, width: int, top_n: int) -> DataFrame:
+    """(age, rank, article_id, n_buyers): for every age the articles with most buyers at most ``width`` years apart.
+
+    A customer has one age, so buyers are counted once per age and article and
+    these counts are added up over the years of each span.
+    """
+    ages = customers.filter("age is not null").select("customer_idx", F.col("age").cast("int").alias("age")).distinct()
+    counted = (
+        train.select("customer_idx", "article_id").distinct().join(ages, "customer_idx").groupBy("age", "article_id").agg(F.count(F.lit(1)).alias("n"))
+    )
+    span = F.sequence(F.greatest(F.col("age") - width, F.lit(-128)), F.least(F.col("age") + width, F.lit(127)))
+    summed = counted.select(F.explode(span).alias("age"), "article_id", "n").groupBy("age", "article_id").agg(F.sum("n").alias("n_buyers"))
+    order = Window.partitionBy("age").orderBy(F.desc("n_buyers"), "article_id")
+    ranked = summed.join(ages.select("age").distinct(), "age").withColumn("rank", F.row_number().over(order))
+    return ranked.filter(F.col("rank") <= top_n).select(F.col("age").cast("tinyint").alias("age"), "rank", "article_id", "n_buyers")
+
+
 def cut_list(ranked: DataFrame, k: int | None) -> DataFrame:
     return ranked if k is None else ranked.filter(F.col("rank") <= k)
 

@@ -56,6 +56,14 @@ class Pipeline:
             _PIPELINES[key] = cls(spark, data_dir, params)
         return _PIPELINES[key]
 
+    def sharing_clean_tables(self, params: Params) -> Pipeline:
+        """The pipeline of another setting over the same clean tables, which don't depend on it."""
+        self.purchases_clean(), self.customers_clean()
+        other = Pipeline.for_session(self.spark, self.data_dir, params)
+        for name in ("customer_id_mapping", "purchases_clean", "customers_clean"):
+            other.stages.remember(name, self.stages.path(name))
+        return other
+
     # ---- raw inputs -------------------------------------------------------
     def raw(self, name: str) -> DataFrame:
         return tables.read_raw(self.spark, self.data_dir, name)

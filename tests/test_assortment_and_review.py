@@ -4,14 +4,16 @@ import random
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
-from shelfrank.operators.companions import LIKENESS, most_alike
-from shelfrank.plans import assortment, evaluation, model_review
+from shelfrank.operators.companions import LIKENESS, companion_lists, most_alike, take_turns
+from shelfrank.operators.popularity import lists_by_age, popularity_list
+from shelfrank.plans import assortment, evaluation, jobs, model_review
 from shelfrank.workspace import Stages
 from tests.oracle import compare
 
 
-@pytest.mark.parametrize("query", ["also_bought_job", "new_article_matches_job"])
+@pytest.mark.parametrize("query", ["also_bought_job", "new_article_matches_job", "age_fallback_job"])
 def test_equals_sql(spark, sf001, query):
     same, difference = compare(getattr(assortment, query)(spark, sf001), getattr(assortment, f"{query.upper()}_SQL"), sf001)
     assert same, difference
@@ -56,3 +58,58 @@ def test_second_backtest_window_is_the_valid_split(spark, sf001):
     for r in evaluation.popularity_eval_job(spark, sf001).filter("split = 'valid'").collect():
         same = rows["2020-08-12", "popularity", r.k]
         assert (same.recall, same.ndcg, same.n_users) == (pytest.approx(r.recall), pytest.approx(r.ndcg), r.n_users)
+
+
+def test_age_lists_of_any_width_equal_the_common_list(spark):
+    rng = random.Random(3)
+    train = spark.createDataFrame([(rng.randint(0, 30), rng.randint(0, 20)) for _ in range(300)], "customer_idx long, article_id int")
+    customers = spark.createDataFrame([(c, 16 + c * 2) for c in range(31)], "customer_idx long, age int").selectExpr("customer_idx", "cast(age as tinyint) age")
+    common = [tuple(r) for r in popularity_list(train, 10).orderBy("rank").collect()]
+    by_age = {}
+    for r in lists_by_age(train, customers, 200, 10).orderBy("age", "rank").collect():
+        by_age.setdefault(r.age, []).append((r["rank"], r.article_id, r.n_buyers))
+    assert len(by_age) == 31 and all(found == common for found in by_age.values())
+    assert lists_by_age(train, customers.withColumn("age", F.lit(None).cast("tinyint")), 5, 10).count() == 0
+
+
+def test_candidates_in_turns(spark):
+    bought = spark.createDataFrame([(1, 10), (1, 10), (1, 11), (2, 12)], "customer_idx long, article_id int")
+    companions = spark.createDataFrame([(10, 20, 0.5), (10, 21, 0.6), (10, 11, 0.9), (11, 20, 0.25), (11, 22, 0.6)], "article_id int, companion_id int, share double")
+    listed = companion_lists(bought, companions)
+    assert {tuple(r) for r in listed.collect()} == {(1, 20, 1), (1, 21, 2), (1, 22, 3)}
+    candidates = spark.createDataFrame([(1, 1, 30), (1, 2, 22), (1, 3, 31), (2, 1, 40)], "customer_idx long, rank int, article_id int")
+    found = [tuple(r) for r in take_turns(candidates, listed, 5).orderBy("customer_idx", "rank").collect()]
+    assert found == [(1, 1, 30, 1, None), (1, 2, 20, None, 1), (1, 3, 22, 2, 3), (1, 4, 21, None, 2), (1, 5, 31, 3, None), (2, 1, 40, 1, None)]
+
+
+def test_blended_candidates_were_never_bought(spark, sf001):
+    blended = assortment.blended_candidates_job(spark, sf001)
+    assert blended.join(jobs.positive_pairs(spark, sf001), ["customer_idx", "article_id"]).count() == 0
+    assert blended.filter("als_rank is null and companion_rank is null or rank > 100").count() == 0
+    assert {(r.source, r.k) for r in assortment.blended_candidates_report(spark, sf001).collect()} == {(s, k) for s in ("als", "blended") for k in (10, 100)}
+
+
+def test_age_report_has_a_row_for_each_list(spark, sf001):
+    rows = {(r.split, r.source): r for r in assortment.age_fallback_report(spark, sf001).collect()}
+    assert set(rows) == {(split, source) for split in ("valid", "test") for source in ("age", "popularity")}
+    assert all(rows[split, "age"].n_users == rows[split, "popularity"].n_users > 0 for split in ("valid", "test"))
+
+
+def test_reach_counts_places(spark):
+    places = [("popularity", r, r, 4) for r in (1, 2, 3)] + [("als", 1, 5, 1), ("als", 2, 6, 1), ("als", 1, 6, 1), ("als", 2, 7, 1)]
+    sold = spark.createDataFrame([(10,)], "n long")
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in model_review.reach(spark.createDataFrame(places, "model string, rank int, article_id int, n long"), sold, (1, 5), top=1).collect()}
+    assert found == {
+        ("popularity", 1): (4, 1, 0.1, 1.0), ("popularity", 5): (4, 3, 0.3, pytest.approx(1 / 3)),
+        ("als", 1): (2, 2, 0.2, 0.5), ("als", 5): (2, 3, 0.3, 0.5), ("ranker", 1): (0, 0, 0.0, 0.0), ("ranker", 5): (0, 0, 0.0, 0.0),
+    }
+
+
+def test_next_purchase_ranker_reorders_the_same_candidates(spark, sf001):
+    rows = {(r.ordering, r.segment, r.k): r for r in model_review.next_purchase_ranker_job(spark, sf001).collect()}
+    assert len(rows) == 8
+    for segment in ("cold", "warm"):
+        assert rows["ranker", segment, 100].recall == pytest.approx(rows["candidates", segment, 100].recall)
+    for r in evaluation.evaluate_by_segment(spark, sf001).filter("segment = 'cold'").collect():
+        same = rows["candidates", "cold", 10]
+        assert (same.recall, same.ndcg, same.n_users) == (pytest.approx(r.recall), pytest.approx(r.ndcg), r.n_users)
