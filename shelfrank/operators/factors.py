@@ -17,7 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators.positions import dense_index
@@ -126,6 +126,14 @@ def fit_factors(
     return FactorModel(als.fit(ratings), items, bool(broadcast_items))
 
 
+def copy_without_customers(spark: SparkSession, source: str, target: str, customers: DataFrame) -> None:
+    """Copy a saved factor model, leaving out the vectors of ``customers``; the other vectors stay the same."""
+    gone = customers.select(F.col(USER).cast("int").alias("id"))
+    spark.read.parquet(f"{source}/userFactors").join(gone, "id", "left_anti").write.parquet(f"{target}/userFactors")
+    spark.read.parquet(f"{source}/itemFactors").write.parquet(f"{target}/itemFactors")
+    spark.read.text(f"{source}/metadata").write.text(f"{target}/metadata")
+
+
 def factor_vectors(model: FactorModel) -> DataFrame:
     """(side, id, factors): customer and article factor vectors of a model; articles by article id."""
     users = model.als.userFactors.select(

@@ -157,10 +157,11 @@ class Pipeline:
         with self._lock:
             if key not in self._models:
                 items, small = self.article_coordinates(), self.article_coordinates_small()
-                fitted = factors.fit_factors(self.train(), self.params, alpha, items, small)
-                path = self.stages.new_path(key)
-                fitted.als.write().save(path)
-                self._models[key] = factors.FactorModel(ALSModel.load(path), items, small)
+                if key not in self.stages.names():
+                    path = self.stages.new_path(key)
+                    factors.fit_factors(self.train(), self.params, alpha, items, small).als.write().save(path)
+                    self.stages.remember(key, path)
+                self._models[key] = factors.FactorModel(ALSModel.load(self.stages.path(key)), items, small)
             return self._models[key]
 
     def candidates(self, alpha: float | None = None) -> DataFrame:
@@ -317,3 +318,33 @@ class Pipeline:
             return ranker.rank_by_score(scored)
 
         return self.stages.table(f"ranker_predictions_{split}", build)
+
+    # ---- erasure ----------------------------------------------------------
+    def erase(self, customer_ids: DataFrame) -> None:
+        """Take customers out of the stored tables and the factor model; everyone else keeps rows and index.
+
+        Tables derived from these are deleted and built anew when asked for.
+        The id mapping is rewritten last: it tells which rows are the erased
+        customers', so a run that failed halfway can simply be repeated.
+        """
+        model, candidates = "als_" + self._alpha_key(None), "candidates_" + self._alpha_key(None)
+        ids = customer_ids.select("customer_id").distinct()
+        with self._lock:
+            self.als_model(), self.candidates(), self.customers_clean()
+            kept = {model, candidates, "split", "purchases_clean", "customers_clean", "customer_id_mapping", "article_coordinates", "articles_typed"}
+            for name in set(self.stages.names()) - kept:
+                self.stages.drop(name)
+            self._models = {key: found for key, found in self._models.items() if key == "article_coordinates_small"}
+            erased = self.stages.table("erased", lambda: self.mapping().join(ids, "customer_id", "left_semi"))
+
+            def left(table: DataFrame, key: str = "customer_idx") -> DataFrame:
+                return table.join(erased.select(key), key, "left_anti").select(*table.columns)
+
+            ordered = left(self.candidates()).repartition("customer_idx").sortWithinPartitions("customer_idx", "rank")
+            self.stages.replace(candidates, ordered.write.parquet)
+            self.stages.replace(model, lambda path: factors.copy_without_customers(self.spark, self.stages.path(model), path, erased))
+            self.stages.replace("split", left(self.split_table()).write.partitionBy("split").parquet)
+            self.stages.replace("purchases_clean", left(self.purchases_clean()).write.parquet)
+            self.stages.replace("customers_clean", left(self.customers_clean()).write.parquet)
+            self.stages.replace("customer_id_mapping", left(self.mapping(), "customer_id").write.parquet)
+            self.stages.drop("erased")

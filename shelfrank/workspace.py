@@ -98,21 +98,29 @@ class Stages:
     ``table(name, build)`` runs ``build`` the first time, writes the result
     under a fresh folder of this run and from then on returns a scan of the
     written files.  Folders carry a random suffix, so nothing is ever
-    overwritten or deleted.  Jobs may be submitted from several threads; a
-    table missing when two of them ask for it is still built once.
+    overwritten.  Only ``replace`` and ``drop`` delete, and only folders that
+    this object made.  Jobs may be submitted from several threads; a table
+    missing when two of them ask for it is still built once.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._paths: dict[str, str] = {}
+        self._made: set[str] = set()
+        self._outdated: set[str] = set()
         self._lock = threading.RLock()
 
+    def names(self) -> list[str]:
+        return list(self._paths)
+
     def path(self, name: str) -> str | None:
         return self._paths.get(name)
 
     def new_path(self, name: str) -> str:
-        return f"{self.root}/{name}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/{name}-{uuid.uuid4().hex[:12]}"
+        self._made.add(path)
+        return path
 
     def table(
         self,
@@ -134,3 +142,32 @@ class Stages:
     def remember(self, name: str, path: str) -> None:
         """Register a table some job already wrote at ``path``."""
         self._paths[name] = path
+
+    def replace(self, name: str, write: Callable[[str], None]) -> None:
+        """Let ``write`` fill a new folder for ``name``, then delete the one that it replaces.
+
+        If writing fails, the present folder stays in use.
+        """
+        with self._lock:
+            target = self.new_path(name)
+            self._outdated.add(target)
+            write(target)
+            self._outdated.remove(target)
+            self._outdated.add(self._paths[name])
+            self._paths[name] = target
+            self._delete_outdated()
+
+    def drop(self, name: str) -> None:
+        """Forget ``name`` and delete its folder."""
+        with self._lock:
+            if name in self._paths:
+                self._outdated.add(self._paths.pop(name))
+            self._delete_outdated()
+
+    def _delete_outdated(self) -> None:
+        """Delete what is no longer in use, remains of failed writes included."""
+        for path in self._outdated & self._made:
+            files, where = _hadoop(self.spark, path)
+            if files.exists(where) and not files.delete(where, True):
+                raise OSError(f"could not delete {path}")
+            self._outdated.remove(path)
