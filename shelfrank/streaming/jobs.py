@@ -24,13 +24,15 @@ from shelfrank.operators.serving import answer_requests
 from shelfrank.params import DEFAULT, Params
 from shelfrank.sources.tables import PURCHASE_COLUMNS, REQUEST_COLUMNS, schema_of
 
+BATCH_FILES = 1000  # a backlog is worked off in batches of this many files
+
 
 def table_glob(data_dir: str, name: str) -> str:
     """A glob that matches exactly the table's file (file sources need a folder or a glob)."""
     return f"{data_dir.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
 
 
-def read_purchase_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_purchase_stream(spark: SparkSession, source: str, max_files_per_trigger: int = BATCH_FILES) -> DataFrame:
     return (
         spark.readStream.schema(schema_of(PURCHASE_COLUMNS))
         .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -38,7 +40,7 @@ def read_purchase_stream(spark: SparkSession, source: str, max_files_per_trigger
     )
 
 
-def read_request_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_request_stream(spark: SparkSession, source: str, max_files_per_trigger: int = BATCH_FILES) -> DataFrame:
     return (
         spark.readStream.schema(schema_of(REQUEST_COLUMNS))
         .option("maxFilesPerTrigger", max_files_per_trigger)
