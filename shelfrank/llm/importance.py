@@ -149,8 +149,10 @@ def importance_sample(
     ``labels`` names good documents (columns id_col and quality, good is 1);
     the target model is fitted on at most ``target_rows`` of them, chosen by
     a seeded hash.  The raw model and the draw cover all documents.  ``k``
-    documents are kept; by default as many as fall less than TOLERANCE per
-    n-gram behind the raw model.
+    documents are kept, drawn in proportion to their weights.  By default k is
+    the number of documents that fall less than TOLERANCE per n-gram behind the
+    raw model: then nearly all good text is kept, and the draw decides only
+    among documents near that limit.  Choose a smaller k for a real sample.
 
     Null and empty texts have no weight and are not kept.
     Equal priorities share their fate, so repeated rows are all kept or all

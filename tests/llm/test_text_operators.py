@@ -1,6 +1,7 @@
 """Corpus operators against brute force on small built texts."""
 
 import itertools
+import math
 import random
 import re
 import textwrap
@@ -154,6 +155,18 @@ def test_votes_and_importance_agree_with_the_labels(judged_texts):
     assert importance_sample(judged_texts, labels, k=25).filter("kept").count() == 25
 
 
+def test_a_small_draw_follows_the_weights(spark):
+    """Two texts in 4,000 copies each; good text is made of both, but of one a little more often."""
+    texts = [" ".join(prose(random.Random(seed), 60)) for seed in (31, 32)]
+    docs = spark.createDataFrame([(i, texts[i % 2]) for i in range(8000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(400) if i % 200], "doc_id long, quality int")
+    drawn = importance_sample(docs, labels, k=400).groupBy(F.col("doc_id") % 2).agg(F.first("log_weight").alias("log_weight"), F.count_if("kept").alias("n"))
+    first, second = drawn.orderBy(drawn.columns[0]).collect()
+    odds = math.exp(first.log_weight - second.log_weight)
+    assert 0.1 < odds < 0.9 and first.n + second.n == 400
+    assert abs(first.n - 400 * odds / (1 + odds)) < 40  # four standard deviations
+
+
 def test_kth_largest(spark):
     values = [random.Random(5).gauss(0, 1) * 10**k for k in range(9) for _ in range(1)] + [3.0] * 5 + [None]
     df = spark.createDataFrame([(v,) for v in values], "v double")
