@@ -78,6 +78,34 @@ def test_candidates_are_the_best_unbought(train, model, log, dot_products, k):
         assert [r["rank"] for r in found[shopper]] == list(range(1, len(left[:k]) + 1))
 
 
+def test_candidates_of_a_catalogue_dealt_over_tasks(monkeypatch, train, model, log, dot_products):
+    """Blocks, and lists merged from several tasks, give the same lists as all articles at once."""
+    for name, size in {"ITEMS_PER_PASS": 8, "ITEMS_PER_BLOCK": 5, "ITEMS_AT_ONCE": 13}.items():
+        monkeypatch.setattr(factors, name, size)
+    bought, found = set(log), defaultdict(list)
+    for row in factors.unbought_top_k(model, train, 4).orderBy("customer_idx", "rank").collect():
+        found[row["customer_idx"]].append(row["article_id"])
+    for shopper in {u for u, _ in log}:
+        left = sorted((-score, a) for (u, a), score in dot_products.items() if u == shopper and (u, a) not in bought)
+        assert found[shopper] == [a for _, a in left[:4]]
+
+
+def test_best_of_a_block_keeps_only_the_best_of_many():
+    rng = np.random.default_rng(23)
+    users, vectors = rng.normal(size=(5, 3)).astype(np.float32), rng.normal(size=(900, 3)).astype(np.float32)
+    bought = [[4, 7], [], [899], [0, 1, 2], []]
+    ids = np.arange(900, dtype=np.int32)
+    flat = np.array([a for own in bought for a in own], np.int32)
+    block = factors._BestOfBlock(np.arange(5).tobytes(), users.tobytes(), np.array([*map(len, bought)], np.int32).tobytes(), flat.tobytes(), 6)
+    block.expect(ids[:50], vectors[:50])
+    for start in range(0, 900, 50):
+        block.add(ids[start : start + 50], vectors[start : start + 50])
+    assert sum(len(part[0]) for part in block.found) <= 3 * 6 * 5 + 50 * 5
+    for shopper, row in enumerate(block.lists().to_pylist()):
+        scores = vectors @ users[shopper]
+        assert [x["article_id"] for x in row["top"]] == [a for a in np.argsort(-scores) if a not in bought[shopper]][:6]
+
+
 def test_pair_scores(spark, model, dot_products):
     asked = [*random.Random(22).sample(sorted(dot_products), 50), (4, 1), (77, 7001), (None, 7001)]
     for row in factors.score_pairs(model, spark.createDataFrame(asked, "customer_idx bigint, article_id int")).collect():
