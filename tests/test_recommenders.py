@@ -78,6 +78,20 @@ def test_candidates_are_the_best_unbought(train, model, log, dot_products, k):
         assert [r["rank"] for r in found[shopper]] == list(range(1, len(left[:k]) + 1))
 
 
+def test_every_iteration_of_the_fit_lets_go_of_the_one_before(monkeypatch, train):
+    """Without a checkpoint the next iteration still needs the shuffle files of the last."""
+    fits = []
+
+    class Recorded(factors.ALS):
+        def fit(self, dataset, params=None):
+            fits.append(self.getCheckpointInterval())
+            return super().fit(dataset, params)
+
+    monkeypatch.setattr(factors, "ALS", Recorded)
+    factors.fit_factors(train, Params(als_factors=2, als_iterations=2))
+    assert fits == [1]
+
+
 def test_candidates_of_a_catalogue_dealt_over_tasks(monkeypatch, train, model, log, dot_products):
     """Blocks, and lists merged from several tasks, give the same lists as all articles at once."""
     for name, size in {"ITEMS_PER_PASS": 8, "ITEMS_PER_BLOCK": 5, "ITEMS_AT_ONCE": 13}.items():
