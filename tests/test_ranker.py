@@ -93,6 +93,17 @@ def test_blocks_and_common_passes_change_nothing(spark, monkeypatch, objective):
         assert len(one.losses) == 5 and one.losses[-1] < one.losses[0]
 
 
+def test_gradients_are_computed_once_per_tree(monkeypatch):
+    rng = np.random.default_rng(3)
+    block = boosting.Block(rng.integers(0, 9, (40, 3)).astype(np.uint8), rng.random(40) < 0.4, np.arange(0, 40, 8), np.zeros((2, 40)))
+    computed, slopes = [], boosting.slopes
+    monkeypatch.setattr(boosting, "slopes", lambda *args: computed.append(args[1]) or slopes(*args))
+    trees, _ = boosting.grow_trees(block, lambda rows, last: boosting._sloped(rows, boosting.ORDER, last), boosting._histograms, [0.1, 0.3], 5, 3, 3)
+    assert len(computed) == 2 * 5
+    for k, own in enumerate(trees):
+        assert computed[8 + k] == pytest.approx(sum(tree.values[tree.leaves(block.x)] for tree in own[:4]))
+
+
 def test_patience_reads_past_a_dip():
     dips_twice = [0.9, 0.5, 0.6, 0.7, 0.4, 0.45, 0.5, 0.55, 0.1]
     assert boosting.best_round(dips_twice, 1) == (2, True)
