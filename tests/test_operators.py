@@ -2,11 +2,13 @@
 
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import functions as F
 
 from shelfrank.operators import positions, sampling, split
 from shelfrank.params import Params
+from shelfrank.workspace import session_settings
 
 
 def test_dense_index_matches_sorted_order(spark):
@@ -82,3 +84,15 @@ def test_split_windows_and_outlier_filter(spark):
     ).withColumn("sales_channel_id", F.lit(1).cast("tinyint"))
     got = split.apply_split(df, p).groupBy("split").count().collect()
     assert {r["split"]: r["count"] for r in got} == {"train": 2, "valid": 2, "test": 1}
+
+
+def test_negatives_shuffle_the_candidates_once_by_customer(spark, capsys):
+    positives = spark.createDataFrame([(1, 10), (1, None), (2, 11), (None, 10)], "customer_idx bigint, article_id int")
+    listed = [(1, 10), (1, 11), (1, 11), (1, None), (2, 10), (2, 11), (3, 10), (None, 12)]
+    candidates = spark.createDataFrame(listed, "customer_idx bigint, article_id int")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        drawn = sampling.negative_samples(positives, candidates, 4, 100, 42)
+        assert sorted(map(str, (tuple(r) for r in drawn.collect()))) == ["(1, 11, 0)", "(1, None, 0)", "(2, 10, 0)"]
+        drawn.explain()
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", capsys.readouterr().out)
+    assert keys and all(re.fullmatch(r"customer_idx#\d+L", key) for key in keys)
