@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from shelfrank.operators import positions, sampling, split
+from shelfrank.operators import features, positions, sampling, split
 from shelfrank.params import Params
 from shelfrank.workspace import session_settings
 
@@ -96,3 +96,19 @@ def test_negatives_shuffle_the_candidates_once_by_customer(spark, capsys):
         drawn.explain()
     keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", capsys.readouterr().out)
     assert keys and all(re.fullmatch(r"customer_idx#\d+L", key) for key in keys)
+
+
+def test_pairs_are_shuffled_without_their_features(spark, capsys):
+    pairs = spark.createDataFrame([(1, 10, 0.5), (1, 11, None), (None, 10, 0.1)], "customer_idx bigint, article_id int, als_score float")
+    customers = spark.createDataFrame(
+        [(1, 5, 0.2, "Shoes", 30)], "customer_idx bigint, user_total_purchases bigint, user_avg_price double, user_favorite_product_group string, age tinyint"
+    )
+    articles = spark.createDataFrame(
+        [(10, 7, 0.3, 20.0, "Shoes")], "article_id int, item_popularity_count bigint, item_avg_price double, item_age_bucket_affinity double, product_group_name string"
+    )
+    table = features.attach_pair_features(pairs, customers, articles, broadcast_articles=True).repartition("customer_idx")
+    rows = {(r.customer_idx, r.article_id): (r.same_product_group_as_history, r.is_cold_user, r.is_cold_item) for r in table.collect()}
+    assert rows == {(1, 10): (True, False, False), (1, 11): (None, False, True), (None, 10): (None, True, False)}
+    table.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("BroadcastHashJoin [article_id") < plan.index("Exchange hashpartitioning(customer_idx")
