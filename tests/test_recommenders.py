@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from shelfrank.operators import factors, popularity, serving
+from shelfrank.operators import alternating, factors, popularity, serving
 from shelfrank.params import Params
 
 SETTINGS = Params(als_factors=5, als_iterations=4)
@@ -92,6 +92,45 @@ def test_every_iteration_of_the_fit_lets_go_of_the_one_before(monkeypatch, train
     assert fits == [1]
 
 
+@pytest.mark.parametrize("alpha", [40.0, 0.5])
+def test_fit_equals_iterations_that_shuffle_the_vectors(monkeypatch, spark, train, log, alpha):
+    """Spark's own iterations shuffle every vector several times; here it only draws the first vectors."""
+    iterations, given = [], []
+
+    class Recorded(factors.ALS):
+        def fit(self, dataset, params=None):
+            iterations.append(self.getMaxIter())
+            given.append((self, dataset))
+            return super().fit(dataset, params)
+
+    monkeypatch.setattr(factors, "ALS", Recorded)
+    settings = Params(als_factors=5, als_iterations=3, als_alpha=alpha)
+    found = factors.fit_factors(train, settings).als
+    assert iterations == [0]
+    als, ratings = given[0]
+    expected = als.copy().setMaxIter(3).setAlpha(alpha).setRegParam(settings.als_regularization).fit(ratings)
+    for side in ("userFactors", "itemFactors"):
+        ours, theirs = ({r["id"]: r["features"] for r in getattr(model, side).collect()} for model in (found, expected))
+        assert ours.keys() == theirs.keys()
+        assert all(ours[i] == pytest.approx(theirs[i], rel=1e-4, abs=1e-5) for i in theirs)
+
+
+def test_vectors_of_owners_with_few_many_and_very_many_ratings(monkeypatch):
+    monkeypatch.setattr(alternating, "RATINGS_AT_ONCE", 7)
+    rng = np.random.default_rng(24)
+    sizes, vectors = [1, 2, 2, 3, 4, 30, 1], rng.normal(size=(40, 4)).astype(np.float32)
+    owners = np.repeat(np.arange(7) * 3, sizes)
+    place, counts = rng.integers(0, 40, len(owners)), rng.integers(1, 5, len(owners)).astype(np.float32)
+    exact = vectors.astype(float)
+    for alpha, regularization in ((40.0, 0.05), (0.0, 0.05), (2.0, 0.0)):
+        ids, found = alternating.solved(owners, place, counts, vectors, exact.T @ exact, alpha, regularization)
+        assert ids.tolist() == [0, 3, 6, 9, 12, 15, 18]
+        for owner, x, n in zip(ids, found, sizes, strict=True):
+            y, c = exact[place[owners == owner]], alpha * counts[owners == owner]
+            left = exact.T @ exact + y.T @ np.diag(c) @ y + regularization * n * np.eye(4)
+            assert x == pytest.approx(np.linalg.solve(left, y.T @ (1 + c)), rel=1e-4, abs=1e-5)
+
+
 def test_candidates_of_a_catalogue_dealt_over_tasks(monkeypatch, train, model, log, dot_products):
     """Blocks, and lists merged from several tasks, give the same lists as all articles at once."""
     for name, size in {"ITEMS_PER_PASS": 8, "ITEMS_PER_BLOCK": 5, "ITEMS_AT_ONCE": 13}.items():
